@@ -98,16 +98,15 @@ def quarantine_reason(parsed: DataFrame, check_field_count: bool) -> Column:
     return reason.when(F.col("lrn").isNull(), "no integer LOGRECNO")
 
 
-def best_lines(parsed: DataFrame) -> DataFrame:
+def best_lines(parsed: DataFrame, length: Column | None = None) -> DataFrame:
     """One line per record ``(period, stusab, lrn)``: the longest, then the latest.
 
-    Identical repeats are resolved by the same rule. The window is keyed by the
-    record number, so an area with a large share of the lines still spreads
-    over many tasks.
+    ``length`` defaults to the length of ``line``. Identical repeats are
+    resolved by the same rule. The window is keyed by the record number, so an
+    area with a large share of the lines still spreads over many tasks.
     """
-    w = Window.partitionBy("period", "stusab", "lrn").orderBy(
-        F.length("line").desc(), F.col("line_no").desc()
-    )
+    size = F.length("line") if length is None else length
+    w = Window.partitionBy("period", "stusab", "lrn").orderBy(size.desc(), F.col("line_no").desc())
     return parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
