@@ -17,17 +17,19 @@ PERIODS = (2000, 2010, 2020)
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster, taken from ``spark.checkpoint.dir``.
 
-    Written tables, streaming checkpoints and report folders of the named
-    questions live below it. The setting belongs to the deployment; the library
-    only reads it.
+    Written tables, streaming checkpoints, report folders and RDD checkpoints
+    of the named questions live below it. The setting belongs to the
+    deployment and is only read. A session without one (a notebook, a test)
+    gets ``checkpoints`` below its warehouse folder, which is shared storage
+    wherever tables are written, and the context's checkpoint folder is set
+    to it so ``DataFrame.checkpoint`` works.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 

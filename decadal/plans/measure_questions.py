@@ -41,18 +41,18 @@ def snapshot_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_labels(long, _labels(spark, base_dir)).select("period", "stusab", "item_code", "label", "value")
 
 
-_LABELS_CTE_SQL = """
+LABELS_CTE_SQL = """
 lab AS (SELECT upper(item_code) AS item_code, arg_min(trim(label), seq) AS label
         FROM measure_labels WHERE item_code IS NOT NULL GROUP BY upper(item_code))"""
 
-_SUMMARY_LONG_CTE_SQL = f"""
+SUMMARY_LONG_CTE_SQL = f"""
 slong AS (
   SELECT period, stusab,
          unnest([{", ".join(f"'{m.upper()}'" for m in SEGMENT1_MEASURES)}]) AS item_code,
          unnest([{", ".join(SEGMENT1_MEASURES)}]) AS value
   FROM summary)"""
 
-SNAPSHOT_LONG_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_LABELS_CTE_SQL}, {_SUMMARY_LONG_CTE_SQL}
+SNAPSHOT_LONG_SQL = f"""WITH {SUMMARY_CTE_SQL}, {LABELS_CTE_SQL}, {SUMMARY_LONG_CTE_SQL}
 SELECT s.period, s.stusab, s.item_code, l.label, s.value FROM slong s LEFT JOIN lab l USING (item_code)"""
 
 
@@ -76,7 +76,7 @@ def measure_change_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-MEASURE_CHANGE_BY_AREA_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_SUMMARY_LONG_CTE_SQL},
+MEASURE_CHANGE_BY_AREA_SQL = f"""WITH {SUMMARY_CTE_SQL}, {SUMMARY_LONG_CTE_SQL},
 w AS (SELECT stusab, item_code,
              max(CASE WHEN period = 2000 THEN value END) AS v2000,
              max(CASE WHEN period = 2010 THEN value END) AS v2010,
@@ -94,7 +94,7 @@ def labelled_measure_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_labels(totals, _labels(spark, base_dir)).select("period", "item_code", "label", "total")
 
 
-LABELLED_MEASURE_TOTALS_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_LABELS_CTE_SQL}, {_SUMMARY_LONG_CTE_SQL}
+LABELLED_MEASURE_TOTALS_SQL = f"""WITH {SUMMARY_CTE_SQL}, {LABELS_CTE_SQL}, {SUMMARY_LONG_CTE_SQL}
 SELECT s.period, s.item_code, l.label, sum(s.value)::BIGINT AS total
 FROM slong s LEFT JOIN lab l USING (item_code)
 WHERE s.item_code BETWEEN 'P0020002' AND 'P0020073'
@@ -114,7 +114,7 @@ def measure_period_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-MEASURE_PERIOD_MATRIX_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_LABELS_CTE_SQL}, {_SUMMARY_LONG_CTE_SQL},
+MEASURE_PERIOD_MATRIX_SQL = f"""WITH {SUMMARY_CTE_SQL}, {LABELS_CTE_SQL}, {SUMMARY_LONG_CTE_SQL},
 codes AS (SELECT upper(c) AS item_code FROM
           (SELECT unnest(['p001' || lpad(i::VARCHAR, 4, '0') FOR i IN range(1, 72)]
                          || ['p002' || lpad(i::VARCHAR, 4, '0') FOR i IN range(1, 74)]) AS c)),
@@ -135,7 +135,7 @@ def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-_CATEGORY_CTE_SQL = """
+CATEGORY_SUMS_CTE_SQL = """
 cats(category, kind, txt) AS (VALUES ('Alpine', 'contains', 'Alpine'), ('Coastal', 'contains', 'Coastal'),
   ('Prairie', 'contains', 'Prairie'), ('Native', 'contains', 'Native'), ('Hispanic', 'prefix', 'Hispanic')),
 mcat AS (
@@ -150,7 +150,7 @@ ctot AS (
   FROM cats c LEFT JOIN mcat m ON m.category = c.category LEFT JOIN slong s ON s.item_code = m.item_code
   GROUP BY c.category)"""
 
-CATEGORY_TOTALS_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_LABELS_CTE_SQL}, {_SUMMARY_LONG_CTE_SQL}, {_CATEGORY_CTE_SQL}
+CATEGORY_TOTALS_SQL = f"""WITH {SUMMARY_CTE_SQL}, {LABELS_CTE_SQL}, {SUMMARY_LONG_CTE_SQL}, {CATEGORY_SUMS_CTE_SQL}
 SELECT category, pop2000, pop2010, pop2020 FROM ctot"""
 
 
@@ -163,7 +163,7 @@ def category_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-CATEGORY_GROWTH_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_LABELS_CTE_SQL}, {_SUMMARY_LONG_CTE_SQL}, {_CATEGORY_CTE_SQL}
+CATEGORY_GROWTH_SQL = f"""WITH {SUMMARY_CTE_SQL}, {LABELS_CTE_SQL}, {SUMMARY_LONG_CTE_SQL}, {CATEGORY_SUMS_CTE_SQL}
 SELECT category, pop2000, pop2010, pop2020, {pct_sql('pop2000', 'pop2010')} AS pop2000_2010,
        {pct_sql('pop2010', 'pop2020')} AS pop2010_2020, {pct_sql('pop2000', 'pop2020')} AS pop2000_2020
 FROM ctot"""
@@ -184,7 +184,7 @@ def category_totals_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return grid.join(sums, ["period", "stusab", "category"], "left").select("period", "stusab", "category", "total")
 
 
-CATEGORY_TOTALS_BY_AREA_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_LABELS_CTE_SQL}, {_SUMMARY_LONG_CTE_SQL}, {_CATEGORY_CTE_SQL}
+CATEGORY_TOTALS_BY_AREA_SQL = f"""WITH {SUMMARY_CTE_SQL}, {LABELS_CTE_SQL}, {SUMMARY_LONG_CTE_SQL}, {CATEGORY_SUMS_CTE_SQL}
 SELECT a.period, a.stusab, c.category,
        (SELECT sum(s.value) FROM slong s JOIN mcat m ON m.item_code = s.item_code
         WHERE s.period = a.period AND s.stusab = a.stusab AND m.category = c.category)::BIGINT AS total

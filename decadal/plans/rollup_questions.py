@@ -33,7 +33,7 @@ def zone_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-_ZONE_CTE_SQL = """
+ZONE_SUMS_CTE_SQL = """
 zones(zone, level, member) AS (VALUES
   ('Northern', 'region', 'Northern'), ('Eastern', 'region', 'Eastern'), ('Western', 'region', 'Western'),
   ('Gulf', 'division', 'Gulf Coast'), ('Inland South', 'division', 'River Delta'),
@@ -51,7 +51,7 @@ zone_sums AS (
   LEFT JOIN vals v ON v.stusab = m.stusab
   GROUP BY z.zone)"""
 
-ZONE_TOTALS_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_ZONE_CTE_SQL}
+ZONE_TOTALS_SQL = f"""WITH {SUMMARY_CTE_SQL}, {ZONE_SUMS_CTE_SQL}
 SELECT zone, pop2000, pop2010, pop2020 FROM zone_sums"""
 
 
@@ -65,7 +65,7 @@ def zone_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-ZONE_GROWTH_SQL = f"""WITH {SUMMARY_CTE_SQL}, {_ZONE_CTE_SQL},
+ZONE_GROWTH_SQL = f"""WITH {SUMMARY_CTE_SQL}, {ZONE_SUMS_CTE_SQL},
 g AS (SELECT zone, pop2000, pop2010, {pct_sql('pop2000', 'pop2010')} AS pop2000_2010, pop2020,
              {pct_sql('pop2010', 'pop2020')} AS pop2010_2020, {pct_sql('pop2000', 'pop2020')} AS pop2000_2020
       FROM zone_sums)
