@@ -177,6 +177,6 @@ LATE_CORRECTIONS_SQL = f"""WITH r AS (SELECT *, {int_sql('logrecno')} AS lrn FRO
 d AS (SELECT DISTINCT period, stusab, lrn, logrecno, loaded_at, p0010001 FROM r WHERE lrn IS NOT NULL)
 SELECT period, stusab, lpad(lrn::VARCHAR, 7, '0') AS logrecno, count(*) AS versions,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
-       arg_min(p0010001, loaded_at) AS first_p0010001, arg_max(p0010001, loaded_at) AS last_p0010001,
-       arg_max(p0010001, loaded_at) - arg_min(p0010001, loaded_at) AS change
+       arg_min_null(p0010001, loaded_at) AS first_p0010001, arg_max_null(p0010001, loaded_at) AS last_p0010001,
+       arg_max_null(p0010001, loaded_at) - arg_min_null(p0010001, loaded_at) AS change
 FROM d GROUP BY period, stusab, lrn HAVING count(*) > 1"""

@@ -89,8 +89,12 @@ def load_layouts(layouts: DataFrame, layout_ids: list[str] | None = None) -> dic
 
 
 def check_record_width(layout: Layout, record_length: int) -> None:
-    """Fail unless a fixed-width layout's widths add up to ``record_length``."""
-    if layout.record_width != record_length:
+    """Fail if a fixed-width layout's known widths add up to other than ``record_length``.
+
+    A layout with a field of unknown width cannot be checked; that field is cut
+    as empty, and ``layout_summary`` reports the layout.
+    """
+    if layout.record_width is not None and layout.record_width != record_length:
         raise ValueError(
             f"layout {layout.layout_id}: widths add up to {layout.record_width}, records are {record_length} wide"
         )
