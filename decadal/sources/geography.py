@@ -60,7 +60,8 @@ def parse_geography(
     """Every geo line cut into ``fields`` (plus the line columns and ``lrn``)."""
     lays = geo_layouts(layouts, periods)
     need = list(dict.fromkeys(["stusab", "logrecno", *fields]))
-    return parse_lines(geo_lines, lays, need, {f: GEO_FIELDS.get(f, "string") for f in need})
+    types = {f: GEO_FIELDS.get(f, "string") for f in need}
+    return parse_lines(geo_lines, lays, need, types, count_fields=False)
 
 
 def geography_records(

@@ -49,4 +49,4 @@ def parse_segment(
     lays = segment_layouts(layouts, segment, periods)
     lines = segment_lines.where(F.col("member").rlike(segment_member_pattern(segment)))
     need = list(dict.fromkeys([*KEY_FIELDS, *fields]))
-    return parse_lines(lines, lays, need, {f: "bigint" for f in need if is_count(f)})
+    return parse_lines(lines, lays, need, {f: "bigint" for f in need if is_count(f)}, count_fields=False)
