@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from decadal import __version__
 from decadal.config import shared_dir
 from decadal.plans.ingest_questions import ingest_sql
 from decadal.plans.panel_questions import PERIOD_TOTALS_SQL
@@ -21,7 +22,9 @@ from decadal.streaming.running_totals import running_totals, start_running_total
 
 
 def _place(spark: SparkSession, name: str, base_dir: str) -> str:
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    # the library version is part of the place: a checkpoint is only resumed by
+    # the code that wrote it, whose state and output schema it records
+    tag = hashlib.sha1(f"{__version__}:{base_dir.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/decadal/streams/{name}/{tag}"
 
 
