@@ -51,9 +51,13 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def to_bigint(text: Column | str) -> Column:
-    """Whole-number text (after trimming) as bigint; anything else is null."""
-    t = F.trim(col_(text))
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
+    """Whole-number text (after trimming) as bigint; anything else is null.
+
+    ``try_cast`` to an integral type accepts exactly an optional sign and
+    ASCII digits (``INTEGER_TEXT``) that fit, in every session mode, so no
+    regular expression is evaluated per row.
+    """
+    return F.trim(col_(text)).try_cast("bigint")
 
 
 def to_double(text: Column | str) -> Column:
@@ -68,10 +72,16 @@ def blank_to_null(text: Column | str) -> Column:
 
 
 def member_period(member: Column | str) -> Column:
-    """Period of a raw archive member: 2000 for ``.upl``, else the year before ``.pl``."""
+    """Period of a raw archive member: 2000 for ``.upl``, else the year before ``.pl``.
+
+    Plain string functions rather than a regular expression: the period is
+    read by every field of a parsed line, and filters on parsed fields repeat
+    it, so it must be cheap.
+    """
     m = col_(member)
-    year = F.regexp_extract(m, r"([0-9]{4})\.pl$", 1)
-    return F.when(m.endswith(".upl"), F.lit(2000)).when(year != "", year.cast("int")).cast("int")
+    year = F.substring(m, -7, 4).try_cast("int")
+    year = F.when(year.between(1000, 9999), year)
+    return F.when(m.endswith(".upl"), F.lit(2000)).when(m.endswith(".pl"), year).cast("int")
 
 
 def clean_field_name(name: Column | str) -> Column:
