@@ -55,3 +55,43 @@ def test_running_totals_follow_deliveries(spark, tmp_path):
         [(2000, "AA", "1", T2, 105), (2000, "BB", "0000001", T1, 40), (2020, "AA", "0000003", T1, 130)],
     )
     assert _run(spark, src, root) == (145, 110, 190)
+
+
+LAYOUT_SCHEMA = (
+    "layout_id string, dialect string, period int, segment int, position int, field_name string, "
+    "field_type string, width_text string, scale int, description string"
+)
+
+
+def _geo_layouts(spark):
+    fixed = [("STUSAB", "2.00000"), ("LOGRECNO", "7.00000"), ("NAME", "10.00000"), ("POP100", "5.00000")]
+    rows = [("geo_2010", "width", 2010, 0, i + 1, n, None, w, None, None) for i, (n, w) in enumerate(fixed)]
+    names = ["\ufeffSTUSAB", "LOGRECNO", "NAME", "POP100\r"]
+    rows += [("geo_2020", "names", 2020, 0, i + 1, n, None, None, None, None) for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, LAYOUT_SCHEMA)
+
+
+def _lines(folder, name, rows):
+    os.makedirs(folder, exist_ok=True)
+    schema = pa.schema([("archive", pa.string()), ("member", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema), f"{folder}/{name}.parquet")
+
+
+def test_geo_stream_resolves_records_across_deliveries(spark, tmp_path):
+    from decadal.streaming.geo_stream import geo_stream_quarantine, geo_stream_table, start_geo_ingest
+
+    src, out, ck = str(tmp_path / "lines"), str(tmp_path / "geo"), str(tmp_path / "ck")
+
+    def run():
+        start_geo_ingest(spark, src, _geo_layouts(spark), out, ck).awaitTermination()
+        return sorted((r["period"], r["logrecno"], r["name"], r["pop100"]) for r in geo_stream_table(spark, out).collect())
+
+    # made-up header lines
+    _lines(src, "a", [("xx2010_pl.zip", "xxgeo2010.pl", 1, "XX0000001Short"),
+                      ("xx2010_pl.zip", "xxgeo2010.pl", 2, "   ")])
+    assert run() == [(2010, "0000001", "Short", None)]
+    _lines(src, "b", [("xx2010_pl.zip", "xxgeo2010.pl", 9, "XX0000001Añasco      120"),
+                      ("xx2020_pl.zip", "xxgeo2020.pl", 1, "XX|0000001|Añasco|130")])
+    assert run() == [(2010, "0000001", "Añasco", 120), (2020, "0000001", "Añasco", 130)]
+    assert run() == [(2010, "0000001", "Añasco", 120), (2020, "0000001", "Añasco", 130)]
+    assert [r["reason"] for r in geo_stream_quarantine(spark, out).collect()] == ["blank line"]
