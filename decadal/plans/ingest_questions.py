@@ -36,12 +36,18 @@ def ingest_lines(
     quarantine_path: str,
     check_field_count: bool,
 ) -> DataFrame:
-    """Parse, quarantine, resolve and write ``lines``; return the written table."""
+    """Parse, quarantine, resolve and write ``lines``; return the written table.
+
+    The quarantine pass cuts only the record number (and counts separators),
+    so the full parse runs once, for the records.
+    """
     spark = lines.sparkSession
     fields = [c for c in columns if c != "period"]
+    keys = parse_lines(lines, layouts, ["logrecno"])
+    keys = keys.withColumn("reason", quarantine_reason(keys, check_field_count))
+    write_table(keys.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_path, None)
     parsed = parse_lines(lines, layouts, fields, types)
     parsed = parsed.withColumn("reason", quarantine_reason(parsed, check_field_count))
-    write_table(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_path, None)
     records = best_lines(parsed.where(F.col("reason").isNull())).select(*columns)
     write_table(records, table_path, "period")
     return spark.read.parquet(table_path).select(*columns)

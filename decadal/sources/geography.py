@@ -61,7 +61,7 @@ def parse_geography(
     lays = geo_layouts(layouts, periods)
     need = list(dict.fromkeys(["stusab", "logrecno", *fields]))
     types = {f: GEO_FIELDS.get(f, "string") for f in need}
-    return parse_lines(geo_lines, lays, need, types, count_fields=False)
+    return parse_lines(geo_lines, lays, need, types)
 
 
 def geography_records(

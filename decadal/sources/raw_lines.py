@@ -22,26 +22,38 @@ from decadal.sources.layouts import Layout
 LINE_COLUMNS = ["archive", "member", "line_no", "line"]
 
 
-def _split_parts(layouts: Mapping[int, Layout], fields: Sequence[str] | None = None) -> Column | None:
-    """The line split on its period's separator; null for fixed-width periods.
+def _split_parts(layouts: Mapping[int, Layout], fields: Sequence[str]) -> Column | None:
+    """The line split on its period's separator, just past the last of ``fields``.
 
-    With ``fields`` given, splitting stops just past the last of them, so a
-    question that needs a few leading fields of a wide record does not cut
-    the whole line; the field count is then unknown.
+    A question that needs a few leading fields of a wide record does not cut
+    the whole line. Null for fixed-width periods.
     """
     expr = None
     for period, lay in layouts.items():
         if lay.separator is None:
             continue
-        limit = -1
-        if fields is not None:
-            used = [lay.names.index(f) for f in fields if f in lay.names]
-            limit = (max(used) + 2) if used else 1
+        used = [lay.names.index(f) for f in fields if f in lay.names]
+        limit = (max(used) + 2) if used else 1
         parts = F.split(F.col("line"), "\\" + lay.separator if lay.separator == "|" else lay.separator, limit)
         expr = F.when(F.col("period") == period, parts) if expr is None else expr.when(F.col("period") == period, parts)
     return expr
 
 
+def _field_count(layouts: Mapping[int, Layout]) -> Column:
+    """Fields of a delimited line: its separators plus one. Null for fixed width.
+
+    Counted from the line's length with and without the separator, so no array
+    of fields is built.
+    """
+    expr = F.lit(None).cast("int")
+    for period, lay in layouts.items():
+        if lay.separator is None:
+            continue
+        n = F.length("line") - F.length(F.replace(F.col("line"), F.lit(lay.separator), F.lit(""))) + F.lit(1)
+        expr = F.when(F.col("period") == period, n).otherwise(expr)
+    return expr
+
+
 def field_text(layouts: Mapping[int, Layout], name: str) -> Column:
     """Trimmed text of field ``name`` (empty is null), per the line's period."""
     expr = None
@@ -65,19 +77,18 @@ def parse_lines(
     layouts: Mapping[int, Layout],
     fields: Sequence[str],
     types: Mapping[str, str] | None = None,
-    count_fields: bool = True,
 ) -> DataFrame:
     """Cut ``lines`` of the layouts' periods into ``fields``.
 
-    Returns the line columns, ``period``, ``field_count`` (delimited lines
-    when ``count_fields``; else null, and only the needed leading part of each
-    line is split), ``layout_fields``, ``lrn`` (the record number), and
+    Returns the line columns, ``period``, ``field_count`` (delimited lines;
+    null for fixed width), ``layout_fields``, ``lrn`` (the record number), and
     one column per field, typed by ``types`` (``bigint`` and ``double`` values
-    that do not parse are null; the default is trimmed text).
+    that do not parse are null; the default is trimmed text). ``fields`` must
+    include ``logrecno``.
     """
     types = types or {}
     df = lines.withColumn("period", member_period("member")).where(F.col("period").isin(list(layouts)))
-    parts = _split_parts(layouts, None if count_fields else fields)
+    parts = _split_parts(layouts, fields)
     df = df.withColumn("_parts", parts if parts is not None else F.lit(None).cast("array<string>"))
     nfields = None
     for period, lay in layouts.items():
@@ -86,7 +97,7 @@ def parse_lines(
         nfields = F.when(cond, n) if nfields is None else nfields.when(cond, n)
     cols = [F.col(c) for c in LINE_COLUMNS] + [
         F.col("period"),
-        F.size("_parts").alias("field_count"),
+        _field_count(layouts).alias("field_count"),
         nfields.alias("layout_fields"),
     ]
     for f in fields:
@@ -97,10 +108,7 @@ def parse_lines(
         elif t == "double":
             text = to_double(text)
         cols.append(text.alias(f))
-    out = df.select(*cols).withColumn(
-        "field_count", F.when(F.lit(count_fields) & (F.col("field_count") >= 0), F.col("field_count"))
-    )
-    return out.withColumn("lrn", to_bigint("logrecno"))
+    return df.select(*cols).withColumn("lrn", to_bigint("logrecno"))
 
 
 def quarantine_reason(parsed: DataFrame, check_field_count: bool) -> Column:
