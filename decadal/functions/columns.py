@@ -60,17 +60,6 @@ def to_bigint(text: Column | str) -> Column:
     return F.trim(col_(text)).try_cast("bigint")
 
 
-def to_double(text: Column | str) -> Column:
-    """Signed decimal text such as ``+36.57384`` as a double, else null."""
-    return F.trim(col_(text)).try_cast("double")
-
-
-def blank_to_null(text: Column | str) -> Column:
-    """Trimmed text, with empty text as null."""
-    t = F.trim(col_(text))
-    return F.when(t != "", t)
-
-
 def member_period(member: Column | str) -> Column:
     """Period of a raw archive member: 2000 for ``.upl``, else the year before ``.pl``.
 

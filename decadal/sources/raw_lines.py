@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decadal.config import BROADCAST_ROW_LIMIT
-from decadal.functions.columns import blank_to_null, member_period, to_bigint, to_double
+from decadal.functions.columns import member_period, to_bigint
 from decadal.operators.joins import bounded_broadcast
 from decadal.sources.layouts import Layout
 
@@ -54,9 +54,13 @@ def _field_count(layouts: Mapping[int, Layout]) -> Column:
     return expr
 
 
-def field_text(layouts: Mapping[int, Layout], name: str) -> Column:
-    """Trimmed text of field ``name`` (empty is null), per the line's period."""
-    expr = None
+def field_raw(layouts: Mapping[int, Layout], name: str) -> Column:
+    """Untrimmed text of field ``name``, cut by the line's period's layout.
+
+    With a single layout the cut is used directly, without a ``CASE`` on the
+    period, which keeps wide layouts (150 fields) cheap to evaluate.
+    """
+    cuts = []
     for period, lay in layouts.items():
         if name not in lay.names:
             continue
@@ -65,11 +69,21 @@ def field_text(layouts: Mapping[int, Layout], name: str) -> Column:
             raw = F.substring(F.col("line"), lay.starts()[i], lay.widths[i] or 0)
         else:
             raw = F.try_element_at(F.col("_parts"), F.lit(i + 1))
+        cuts.append((period, raw))
+    if not cuts:
+        return F.lit(None).cast("string")
+    if len(cuts) == len(layouts) == 1:
+        return cuts[0][1]
+    expr = None
+    for period, raw in cuts:
         cond = F.col("period") == period
         expr = F.when(cond, raw) if expr is None else expr.when(cond, raw)
-    if expr is None:
-        return F.lit(None).cast("string")
-    return blank_to_null(expr)
+    return expr
+
+
+def field_text(layouts: Mapping[int, Layout], name: str) -> Column:
+    """Trimmed text of field ``name`` (empty is null), per the line's period."""
+    return F.nullif(F.trim(field_raw(layouts, name)), F.lit(""))
 
 
 def parse_lines(
@@ -101,12 +115,12 @@ def parse_lines(
         nfields.alias("layout_fields"),
     ]
     for f in fields:
-        text = field_text(layouts, f)
         t = types.get(f, "string")
-        if t == "bigint":
-            text = to_bigint(text)
-        elif t == "double":
-            text = to_double(text)
+        if t in ("bigint", "double"):
+            # try_cast ignores surrounding blanks and gives null for empty text
+            text = field_raw(layouts, f).try_cast(t)
+        else:
+            text = field_text(layouts, f)
         cols.append(text.alias(f))
     return df.select(*cols).withColumn("lrn", to_bigint("logrecno"))
 
