@@ -16,6 +16,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def col_(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

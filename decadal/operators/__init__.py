@@ -1,0 +1 @@
+"""DataFrame operators: record resolution, panels, growth, forecasts and roll-ups."""

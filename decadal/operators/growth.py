@@ -31,6 +31,7 @@ def top(df: DataFrame, k: int, *order: Column, partition: list[str] | None = Non
 
 
 def period_growth(panel: DataFrame) -> DataFrame:
+    """Per area: its values and the rounded growth of each decade."""
     return panel.select(
         "stusab",
         "pop2000",
@@ -56,6 +57,7 @@ def declining_entities(panel: DataFrame) -> DataFrame:
 
 
 def period_change(panel: DataFrame) -> DataFrame:
+    """Per area: ``a`` and the absolute change of each following decade."""
     return panel.select(
         "stusab", "pop2000", (F.col("pop2010") - F.col("pop2000")).alias("change10"), (F.col("pop2020") - F.col("pop2010")).alias("change20")
     )
@@ -105,10 +107,12 @@ def linear_backtest(panel: DataFrame) -> DataFrame:
 
 
 def linear_backtest_best(panel: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` linear back-tests with the lowest error, ranked from the lowest."""
     return top(linear_backtest(panel), k, F.col("difference").asc(), F.col("stusab").asc())
 
 
 def linear_backtest_worst(panel: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` linear back-tests with the highest error, ranked from the highest."""
     return top(linear_backtest(panel), k, F.col("difference").desc(), F.col("stusab").asc())
 
 

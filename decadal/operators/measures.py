@@ -29,6 +29,7 @@ CATEGORY_RULES = (
 
 
 def category_names(rules: Sequence[tuple[str, str, str]] = CATEGORY_RULES) -> list[str]:
+    """The category names of ``rules``, in rule order."""
     return [r[0] for r in rules]
 
 

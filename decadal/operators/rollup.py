@@ -30,6 +30,7 @@ ZONE_RULES = (
 
 
 def zone_rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]] = ZONE_RULES) -> DataFrame:
+    """The zone rules as a DataFrame ``zone, level, member``."""
     return spark.createDataFrame(list(rules), "zone string, level string, member string")
 
 

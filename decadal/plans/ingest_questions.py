@@ -135,6 +135,7 @@ def ingest_all_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def ingest_sql(table: str, segment: int, columns: Sequence[str], types: Mapping[str, str], where: str) -> str:
+    """Reference SQL of an ingest job: parse, drop unusable lines, keep the best line per record."""
     fields = {c: types.get(c, "string") for c in columns if c != "period"}
     lrn = int_sql("logrecno")
     return f"""WITH {lines_cte_sql(table, segment, fields, "p")},

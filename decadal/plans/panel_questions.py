@@ -18,10 +18,12 @@ from decadal.sources.tables import read_table
 
 
 def values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The long panel of the folder's segment-1 rows."""
     return area_values(read_table(spark, base_dir, "pl_segment1"))
 
 
 def panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide panel of areas with a value in every period."""
     return complete_panel(values(spark, base_dir))
 
 

@@ -54,6 +54,7 @@ def int_sql(v: str) -> str:
 
 
 def period_sql(member: str = "member") -> str:
+    """SQL for the period of a member name, like ``member_period``."""
     return (
         f"(CASE WHEN {member} LIKE '%.upl' THEN 2000 "
         f"ELSE TRY_CAST(nullif(regexp_extract({member}, '([0-9]{{4}})\\.pl$', 1), '') AS INTEGER) END)"

@@ -1,0 +1 @@
+"""Writers for tables and reports."""

@@ -1,0 +1 @@
+"""Readers for tables, layouts, archives and raw lines."""

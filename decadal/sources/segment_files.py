@@ -22,6 +22,7 @@ SEGMENT1_FILES = "*00001.csv"
 
 
 def segment1_schema(measures: Sequence[str] = SEGMENT1_MEASURES) -> str:
+    """DDL schema of a converted segment-1 file: the key fields, then the counts."""
     return ", ".join([*(f"{k} string" for k in KEY_FIELDS), *(f"{m} bigint" for m in measures)])
 
 

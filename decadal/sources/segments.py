@@ -24,6 +24,7 @@ def segment_member_pattern(segment: int) -> str:
 
 
 def segment_layouts(layouts: DataFrame, segment: int, periods: Sequence[int] | None = None) -> dict[int, Layout]:
+    """The layout of ``segment`` for each period."""
     found = {lay.period: lay for lay in load_layouts(layouts).values() if lay.segment == segment}
     if periods is not None:
         found = {p: lay for p, lay in found.items() if p in periods}

@@ -68,4 +68,5 @@ def geo_stream_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def geo_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines the stream set aside so far, with the reason."""
     return spark.read.parquet(f"{out_dir}/quarantine").drop("batch")
