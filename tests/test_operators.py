@@ -171,3 +171,27 @@ def test_export_named_csv_replaces_file(spark, tmp_path):
     assert sorted(os.listdir(folder)) == ["ids.csv"] or all(not f.startswith("_staging") for f in os.listdir(folder) if f != "ids.csv")
     lines = open(os.path.join(folder, "ids.csv")).read().splitlines()
     assert lines[0] == "id" and len(lines) == 8
+
+
+def test_hierarchy_check_reports_only_latest_versions(spark, tmp_path):
+    from decadal.plans.measure_questions import measure_hierarchy_check
+    from decadal.sources.tables import SEGMENT1_MEASURES
+
+    def row(logrecno, loaded_at, bad):
+        counts = {m: 0 for m in SEGMENT1_MEASURES}
+        counts.update(p0010001=10, p0010003=10, p0020001=10, p0020002=4, p0020003=6, p0020005=6)
+        if bad:
+            counts["p0010003"] = 9  # a keying error: the leaves no longer add up to the total
+        return ("datasets/2010/xx00001.csv", 2010, "PLST", "XX", "000", "01", logrecno, loaded_at,
+                *[counts[m] for m in SEGMENT1_MEASURES])
+
+    schema = ", ".join(
+        ["source_file string", "period int", "fileid string", "stusab string", "chariter string", "cifsn string",
+         "logrecno string", "loaded_at timestamp_ntz", *(f"{m} bigint" for m in SEGMENT1_MEASURES)]
+    )
+    # made-up records: 1 was wrong, then corrected; 2 is wrong in its latest version
+    rows = [row("0000001", T1, True), row("0000001", T2, False), row("0000002", T1, False), row("0000002", T2, True)]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, schema).write.parquet(str(folder / "pl_segment1.parquet"))
+    got = [tuple(r) for r in measure_hierarchy_check(spark, str(folder)).collect()]
+    assert got == [(2010, "XX", "0000002", "p1_total", 10, 9)]
