@@ -28,7 +28,8 @@ EXAMPLES = 3_000
 # Terms that tell the labels apart, at most, and how surely they must (chi-squared).
 TERMS = 4_000
 LEAST_CHI = 12.0
-BEGINNING = 5
+# Beginnings of words that are terms of their own, in bytes.
+BEGINNINGS = (5, 8)
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5
 TOXIC_FROM = 0.3
@@ -40,9 +41,12 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
     """Terms of a slice of texts, as hashes with the text each stands in: words, and the first bytes of longer ones."""
     words = words_of(texts, ALPHANUMERIC)
     text = np.repeat(np.arange(len(texts)), words.counts())
-    longer = words.ends - words.starts > BEGINNING
-    beginnings = mixed(words.prefix_hashes(BEGINNING)[longer])
-    return np.concatenate((words.hashes, beginnings)), np.concatenate((text, text[longer])), len(texts)
+    hashes, of = [words.hashes], [text]
+    for length in BEGINNINGS:
+        longer = words.ends - words.starts > length
+        hashes.append(mixed(words.prefix_hashes(length)[longer]))
+        of.append(text[longer])
+    return np.concatenate(hashes), np.concatenate(of), len(texts)
 
 
 @dataclass(frozen=True)
