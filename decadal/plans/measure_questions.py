@@ -312,3 +312,38 @@ __all__ = [
     "multigroup_share",
     "measure_hierarchy_check",
 ]
+
+
+# One measure for each group of the population: Hispanic, six single groups, two or more.
+GROUP_MEASURES = ("p0020002", *(f"p00200{i:02d}" for i in range(5, 12)))
+
+
+def diversity_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that two people of an area belong to different groups, and its largest group, per period.
+
+    Taken from each area's summary record. Null where a group's count is missing
+    or nobody lives there; ties for the largest group go to the lower code.
+    """
+    rows = summary_records(read_table(spark, base_dir, "pl_segment1"), GROUP_MEASURES)
+    total = sum((F.col(c) for c in GROUP_MEASURES[1:]), F.col(GROUP_MEASURES[0]))
+    rows = rows.withColumn("total", F.nullif(total, F.lit(0)))
+    shares = [F.col(c) / F.col("total") for c in GROUP_MEASURES]
+    same = sum((share * share for share in shares[1:]), shares[0] * shares[0])
+    highest = F.greatest(*GROUP_MEASURES)
+    largest = F.coalesce(*[F.when(F.col(c) == highest, F.lit(c.upper())) for c in GROUP_MEASURES])
+    return rows.select(
+        "period",
+        "stusab",
+        (1 - same).alias("diversity"),
+        F.when(F.col("total").isNotNull(), largest).alias("largest_item"),
+        (highest / F.col("total")).alias("largest_share"),
+    )
+
+
+DIVERSITY_INDEX_SQL = f"""WITH {SUMMARY_CTE_SQL},
+t AS (SELECT *, nullif({" + ".join(GROUP_MEASURES)}, 0) AS total FROM summary)
+SELECT period, stusab,
+       1 - ({" + ".join(f"pow({c} / total, 2)" for c in GROUP_MEASURES)}) AS diversity,
+       CASE WHEN total IS NOT NULL THEN CASE {" ".join(f"WHEN {c} = greatest({', '.join(GROUP_MEASURES)}) THEN '{c.upper()}'" for c in GROUP_MEASURES)} END END AS largest_item,
+       greatest({", ".join(GROUP_MEASURES)}) / total AS largest_share
+FROM t"""
