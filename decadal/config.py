@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared folder for one run of ``name``."""
-    return f"{shared_dir(spark)}/decadal/{name}/{uuid.uuid4().hex}"
+def output_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where a job on the tables in ``base_dir`` writes unless told otherwise; every source has its own place."""
+    source = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/decadal/{name}/{source}"

@@ -26,7 +26,7 @@ def rounded_quotient(num: Column | str, den: Column | str, digits: int = 1) -> C
     In units of ``10**-digits`` the quotient is ``n / d`` with
     ``n = num * 10**digits``; rounding half away from zero is
     ``sign * floor((2 |n| + |d|) / (2 |d|))``, done in decimal(38,0) integer
-    arithmetic. Decimal division would round the quotient before the final
+    arithmetic. Adding zero turns a negative zero into zero. Decimal division would round the quotient before the final
     rounding and could turn 1.04999996 into 1.1. Null when ``den`` is 0 or null.
     """
     scale = 10**digits
@@ -36,7 +36,7 @@ def rounded_quotient(num: Column | str, den: Column | str, digits: int = 1) -> C
     bottom = F.lit(2) * F.abs(d)
     # top - (top mod bottom) is a multiple of bottom, so this division is exact
     q = (top - F.pmod(top, bottom)) / bottom
-    return F.when(d != 0, F.signum(n) * F.signum(d) * q.cast("double") / F.lit(float(scale)))
+    return F.when(d != 0, F.signum(n) * F.signum(d) * q.cast("double") / F.lit(float(scale)) + F.lit(0.0))
 
 
 def pct_change(x: Column | str, y: Column | str) -> Column:
@@ -62,16 +62,17 @@ def to_bigint(text: Column | str) -> Column:
 
 
 def member_period(member: Column | str) -> Column:
-    """Period of a raw archive member: 2000 for ``.upl``, else the year before ``.pl``.
+    """Period of a raw archive member: 2000 for ``.upl``, else the year before ``.pl`` or ``.npl``.
 
     Plain string functions rather than a regular expression: the period is
     read by every field of a parsed line, and filters on parsed fields repeat
     it, so it must be cheap.
     """
     m = col_(member)
-    year = F.substring(m, -7, 4).try_cast("int")
+    national = m.endswith(".npl")
+    year = F.when(national, F.substring(m, -8, 4)).otherwise(F.substring(m, -7, 4)).try_cast("int")
     year = F.when(year.between(1000, 9999), year)
-    return F.when(m.endswith(".upl"), F.lit(2000)).when(m.endswith(".pl"), year).cast("int")
+    return F.when(m.endswith(".upl"), F.lit(2000)).when(national | m.endswith(".pl"), year).cast("int")
 
 
 def clean_field_name(name: Column | str) -> Column:
@@ -80,5 +81,6 @@ def clean_field_name(name: Column | str) -> Column:
 
 
 def seven_digits(number: Column | str) -> Column:
-    """A record number as seven-digit text with leading zeros."""
-    return F.lpad(col_(number).cast("string"), 7, "0")
+    """A record number as text with leading zeros, of seven digits or as many as it has."""
+    text = col_(number).cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(7)), "0")

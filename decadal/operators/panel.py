@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decadal.config import PERIODS
+from decadal.functions.columns import seven_digits, to_bigint
 from decadal.operators.records import summary_records
 
 
@@ -20,7 +21,7 @@ def area_values(segment1: DataFrame, measure: str = "p0010001") -> DataFrame:
     return summary_records(segment1, [measure]).select(
         "period",
         "stusab",
-        F.col("logrecno").alias("summary_logrecno"),
+        seven_digits(to_bigint("logrecno")).alias("summary_logrecno"),
         F.col(measure).alias("value"),
         "loaded_at",
     )

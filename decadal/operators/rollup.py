@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from decadal.config import PERIODS
 from decadal.functions.columns import pct_change
-from decadal.operators.joins import bounded_broadcast
 from decadal.operators.panel import wide_values
 
 # Zones mix hierarchy levels: (zone, level, member). Three zones are whole
@@ -51,9 +50,9 @@ def zone_values(values: DataFrame, areas: DataFrame, rules: DataFrame) -> DataFr
     """``zone, period, value``: the sum of member areas' non-null values.
 
     Membership is an equi-join on ``(level, member)``; the rule table is a few
-    rows, broadcast once its size is checked.
+    rows written in code, so it is always broadcast.
     """
-    members = area_levels(areas).join(bounded_broadcast(rules), ["level", "member"]).select("zone", "stusab")
+    members = area_levels(areas).join(F.broadcast(rules), ["level", "member"]).select("zone", "stusab")
     return (
         values.where(F.col("value").isNotNull())
         .join(members, "stusab")

@@ -98,6 +98,7 @@ def population_center(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population-weighted centre of each area per period, from block internal points."""
     g = _geo(spark, base_dir, ["sumlev", "pop100", "intptlat", "intptlon"])
     g = g.where(F.col("sumlev").isin(*BLOCK_LEVELS) & F.col("intptlat").isNotNull() & F.col("intptlon").isNotNull())
+    g = g.where(~F.isnan("intptlat") & ~F.isnan("intptlon"))
     s = g.groupBy("period", "stusab").agg(
         F.sum("pop100").alias("block_pop"),
         F.sum(F.col("pop100") * F.col("intptlat")).alias("wlat"),

@@ -14,7 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decadal.config import shared_dir
+from decadal.config import output_dir
+from decadal.functions.columns import member_period
 from decadal.plans.reference_sql import int_sql, lines_cte_sql
 from decadal.sinks.reports import write_table
 from decadal.sources.geography import GEO_COLUMNS, GEO_FIELDS, GEO_RECORD_LENGTH, geo_layouts
@@ -53,8 +54,8 @@ def ingest_lines(
     return spark.read.parquet(table_path).select(*columns)
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    root = out_dir or f"{shared_dir(spark)}/decadal/tables"
+def _out(spark: SparkSession, base_dir: str, name: str, out_dir: str | None) -> tuple[str, str]:
+    root = out_dir or output_dir(spark, base_dir, "tables")
     return f"{root}/{name}", f"{root}/{name}_quarantine"
 
 
@@ -63,7 +64,7 @@ def ingest_fixed_width_geo(spark: SparkSession, base_dir: str, out_dir: str | No
     lays = {p: lay for p, lay in geo_layouts(read_table(spark, base_dir, "record_layouts")).items() if lay.separator is None}
     for lay in lays.values():
         check_record_width(lay, GEO_RECORD_LENGTH)
-    table, quarantine = _out(spark, "geography_fixed_width", out_dir)
+    table, quarantine = _out(spark, base_dir, "geography_fixed_width", out_dir)
     return ingest_lines(read_table(spark, base_dir, "geo_lines"), lays, GEO_COLUMNS, GEO_FIELDS, table, quarantine, False)
 
 
@@ -71,7 +72,7 @@ def ingest_pipe_geo(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Parse the pipe-separated 2020 geographic header lines into typed records."""
     lays = {p: lay for p, lay in geo_layouts(read_table(spark, base_dir, "record_layouts")).items() if lay.separator == "|"}
     lines = read_table(spark, base_dir, "geo_lines").where(F.col("member").endswith("geo2020.pl"))
-    table, quarantine = _out(spark, "geography_pipe", out_dir)
+    table, quarantine = _out(spark, base_dir, "geography_pipe", out_dir)
     return ingest_lines(lines, lays, GEO_COLUMNS, GEO_FIELDS, table, quarantine, True)
 
 
@@ -79,7 +80,7 @@ def ingest_segment3_2020(spark: SparkSession, base_dir: str, out_dir: str | None
     """Parse the pipe-separated 2020 group-quarters lines (segment 3) into a typed table."""
     lays = {lay.period: lay for lay in load_layouts(read_table(spark, base_dir, "record_layouts"), ["seg3_2020"]).values()}
     lines = read_table(spark, base_dir, "segment_lines").where(F.col("member").endswith("000032020.pl"))
-    table, quarantine = _out(spark, "segment3", out_dir)
+    table, quarantine = _out(spark, base_dir, "segment3", out_dir)
     types = {c: "bigint" for c in SEGMENT3_COLUMNS if is_count(c)}
     return ingest_lines(lines, lays, SEGMENT3_COLUMNS, types, table, quarantine, True)
 
@@ -95,7 +96,8 @@ def ingest_all_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
     One typed table per layout (``geo_<period>``, ``seg2_<period>``,
     ``seg3_<period>``), each with all of its layout's fields, plus a quarantine
-    table per layout. Returns an inventory: per layout, the records written and
+    table per layout. Lines of members that no layout fits are quarantined as
+    ``unrecognised``. Returns an inventory: per layout, the records written and
     the lines quarantined, read back from the written tables.
     """
     layouts = load_layouts(read_table(spark, base_dir, "record_layouts"))
@@ -113,7 +115,7 @@ def ingest_all_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
             check_record_width(lay, GEO_RECORD_LENGTH)
         columns = ["period", *dict.fromkeys(lay.names)]
         types = {c: _field_type(c) for c in columns}
-        table, quarantine = _out(spark, f"all_files/{lid}", out_dir)
+        table, quarantine = _out(spark, base_dir, f"all_files/{lid}", out_dir)
         written = ingest_lines(lines, {lay.period: lay}, columns, types, table, quarantine, lay.separator is not None)
         bad = spark.read.parquet(quarantine)
         tagged = written.select(F.lit(1).alias("ok")).unionByName(bad.select(F.lit(0).alias("ok")))
@@ -128,6 +130,28 @@ def ingest_all_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
                 F.lit(table).alias("path"),
             )
         )
+    fitting = F.lit(False)
+    for lay in layouts.values():
+        own = F.lit("geography") if lay.segment == 0 else F.lit("segments")
+        named = F.lit(True) if lay.segment == 0 else F.col("member").rlike(segment_member_pattern(lay.segment))
+        fitting = fitting | ((F.col("kind") == own) & (F.col("period") == lay.period) & named)
+    every = geo_lines.select(*LINE_COLUMNS, F.lit("geography").alias("kind")).unionByName(
+        seg_lines.select(*LINE_COLUMNS, F.lit("segments").alias("kind"))
+    )
+    unfit = every.withColumn("period", member_period("member")).where(~F.coalesce(fitting, F.lit(False)))
+    _, quarantine = _out(spark, base_dir, "all_files/unrecognised", out_dir)
+    write_table(unfit.select(*LINE_COLUMNS, "period", F.lit("no layout for the member").alias("reason")), quarantine, None)
+    parts.append(
+        spark.read.parquet(quarantine).agg(
+            F.lit("unrecognised").alias("layout_id"),
+            F.lit(None).cast("int").alias("period"),
+            F.lit(None).cast("int").alias("segment"),
+            F.lit(0).alias("fields"),
+            F.lit(0).cast("long").alias("records"),
+            F.count("*").alias("quarantined"),
+            F.lit(quarantine).alias("path"),
+        )
+    )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -15,8 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decadal.config import shared_dir
+from decadal.config import output_dir, shared_dir
 from decadal.operators import growth
+from decadal.operators.forecast import forecast
 from decadal.operators.measures import category_period_table, period_totals_by_measure, with_labels
 from decadal.operators.panel import complete_panel, period_sums
 from decadal.operators.records import summary_records
@@ -29,6 +30,7 @@ CATEGORY_MEASURES = P2_MEASURES[1:]
 
 def population_answers(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The answers, by report name, all derived from one checkpointed summary table."""
+    shared_dir(spark)
     pl = read_table(spark, base_dir, "pl_segment1")
     summary = summary_records(pl, ["p0010001", *CATEGORY_MEASURES]).checkpoint()
     values = summary.select("period", "stusab", F.col("p0010001").alias("value"))
@@ -54,6 +56,8 @@ def population_answers(spark: SparkSession, base_dir: str) -> dict[str, DataFram
         "zone_growth": zone_growth,
         "labelled_measure_totals": measure_totals.select("period", "item_code", "label", "total"),
         "category_totals": category_period_table(summary, labels, CATEGORY_MEASURES),
+        "area_forecasts": forecast(panel),
+        "total_forecasts": forecast(period_sums(values)),
     }
 
 
@@ -62,12 +66,14 @@ REPORT_ORDER: dict[str, Callable[[DataFrame], list]] = {
     "labelled_measure_totals": lambda df: ["period", "item_code"],
     "zone_totals": lambda df: ["zone"],
     "category_totals": lambda df: ["category"],
+    "area_forecasts": lambda df: ["stusab", "model"],
+    "total_forecasts": lambda df: ["model"],
 }
 
 
 def population_questions_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every answer as a report folder; return ``question, path, rows`` per report."""
-    root = out_dir or f"{shared_dir(spark)}/decadal/population_questions"
+    root = out_dir or output_dir(spark, base_dir, "population_questions")
     inventory = []
     for name, df in population_answers(spark, base_dir).items():
         path = f"{root}/{name}"

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decadal.config import PERIODS, shared_dir
+from decadal.config import PERIODS, output_dir
 from decadal.operators.records import summary_records
 from decadal.plans.reference_sql import SUMMARY_CTE_SQL
 from decadal.sinks.reports import write_table
@@ -33,9 +33,11 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def snapshot_frame(segment1: DataFrame, areas: DataFrame, periods=PERIODS) -> DataFrame:
-    """The snapshot rows of ``periods``, before writing."""
-    summary = summary_records(segment1, SEGMENT1_MEASURES).where(F.col("period").isin(list(periods)))
+def snapshot_frame(segment1: DataFrame, areas: DataFrame) -> DataFrame:
+    """The snapshot rows of every period with records, and of the panel's periods, before writing."""
+    summary = summary_records(segment1, SEGMENT1_MEASURES)
+    delivered = segment1.where(F.col("period").isNotNull()).select("period").distinct().collect()
+    periods = sorted({*PERIODS, *(row.period for row in delivered)})
     # one dimension row per period, by exploding a literal list: no join needed
     dim = areas.select(
         F.explode(F.array(*[F.lit(p) for p in periods])).alias("period"),
@@ -50,7 +52,7 @@ def snapshot_frame(segment1: DataFrame, areas: DataFrame, periods=PERIODS) -> Da
 
 def snapshot_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the per-period snapshot table and return it as stored."""
-    path = f"{out_dir or shared_dir(spark) + '/decadal/tables'}/snapshots"
+    path = f"{out_dir or output_dir(spark, base_dir, 'tables')}/snapshots"
     snap = snapshot_frame(read_table(spark, base_dir, "pl_segment1"), read_table(spark, base_dir, "area_codes"))
     write_table(snap, path, "period")
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)

@@ -2,7 +2,8 @@
 
 Each keeps its checkpoint and output below the shared folder, in a place
 derived from the source folder, so running it again resumes the same stream:
-files already consumed are not read again and the result stays the same.
+files already consumed are not read again and the result stays the same. A
+table that was replaced starts a new stream.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decadal import __version__
 from decadal.config import shared_dir
@@ -20,24 +22,30 @@ from decadal.sources.tables import read_table
 from decadal.streaming.geo_stream import geo_stream_table, start_geo_ingest
 from decadal.streaming.running_totals import running_totals, start_running_totals
 
+GEO_FILES = "geo_lines*.parquet"
+SEGMENT1_FILES = "pl_segment1*.parquet"
 
-def _place(spark: SparkSession, name: str, base_dir: str) -> str:
+
+def _place(spark: SparkSession, name: str, base_dir: str, files: str) -> str:
     # the library version is part of the place: a checkpoint is only resumed by
-    # the code that wrote it, whose state and output schema it records
-    tag = hashlib.sha1(f"{__version__}:{base_dir.rstrip('/')}".encode()).hexdigest()[:12]
+    # the code that wrote it, whose state and output schema it records. So is the
+    # oldest file: added files leave it as it is, a table that was replaced does not
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{base_dir.rstrip('/')}/{files}")
+    oldest = found.agg(F.min(F.struct("modificationTime", "path"))).first()[0]
+    tag = hashlib.sha1(f"{__version__}:{base_dir.rstrip('/')}:{oldest}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/decadal/streams/{name}/{tag}"
 
 
 def ingest_geo_stream(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
     """Ingest geographic header lines as a stream; return the typed table so far."""
-    root = place or _place(spark, "geo_ingest", base_dir)
+    root = place or _place(spark, "geo_ingest", base_dir, GEO_FILES)
     q = start_geo_ingest(
         spark,
         base_dir,
         read_table(spark, base_dir, "record_layouts"),
         f"{root}/out",
         f"{root}/checkpoint",
-        file_glob="geo_lines*.parquet",
+        file_glob=GEO_FILES,
     )
     q.awaitTermination()
     return geo_stream_table(spark, f"{root}/out")
@@ -45,9 +53,9 @@ def ingest_geo_stream(spark: SparkSession, base_dir: str, place: str | None = No
 
 def running_period_totals_stream(spark: SparkSession, base_dir: str, place: str | None = None) -> DataFrame:
     """Keep the three period totals current as segment-1 rows stream in."""
-    root = place or _place(spark, "running_totals", base_dir)
+    root = place or _place(spark, "running_totals", base_dir, SEGMENT1_FILES)
     q = start_running_totals(
-        spark, base_dir, f"{root}/state", f"{root}/checkpoint", file_glob="pl_segment1*.parquet"
+        spark, base_dir, f"{root}/state", f"{root}/checkpoint", file_glob=SEGMENT1_FILES
     )
     q.awaitTermination()
     return running_totals(spark, f"{root}/state")

@@ -35,7 +35,6 @@ GEO_FIELDS = {
 GEO_COLUMNS = ["period", *GEO_FIELDS]
 
 # Summary levels
-AREA_LEVEL = "040"
 PLACE_LEVEL = "160"
 BLOCK_LEVELS = ("101", "750")
 

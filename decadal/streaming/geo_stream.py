@@ -30,7 +30,7 @@ def start_geo_ingest(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 100,
 ):
-    """Start the ingest stream over the line files below ``source_dir``.
+    """Start the ingest stream over the line files or table folders in ``source_dir``.
 
     Runs with an available-now trigger: everything present is processed in
     bounded batches and the query stops. Returns the ``StreamingQuery``.
@@ -39,9 +39,8 @@ def start_geo_ingest(
     fields = list(GEO_FIELDS)
     lines = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     )
     parsed = parse_lines(lines, lays, fields, GEO_FIELDS)
     parsed = parsed.withColumn("reason", quarantine_reason(parsed, False))

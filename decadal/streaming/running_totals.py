@@ -37,13 +37,12 @@ def start_running_totals(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 100,
 ):
-    """Start the stream over segment-1 files below ``source_dir``; returns the query."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
+    """Start the stream over the segment-1 files or table folders in ``source_dir``; returns the query."""
+    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_glob}").schema
     rows = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{file_glob}")
         .select("period", "stusab", "logrecno", "loaded_at", "p0010001")
     )
 
