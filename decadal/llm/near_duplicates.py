@@ -34,23 +34,25 @@ SHINGLE_WORDS = 5
 # Share of the union that two documents must have in common, in hundredths.
 PERCENT = 80
 VALUES = 64
+# Values in the finer sketch that documents with several possible partners are compared by.
+FINE_VALUES = 576
 # A pair at the threshold is missed by one tree with probability 0.36, by all with 0.00003.
 TREES = 10
 FIRST_DEPTH = 3
 # A node with more documents branches again.
-NODE_LIMIT = 512
+NODE_LIMIT = 4096
 # Documents that still share a node at this depth agree almost everywhere; they are compared however many they are.
 LAST_DEPTH = 40
 
-_FUNCTIONS = mixed(np.arange(1, 2 * VALUES + 1, dtype=np.uint64))
-_FLIPS = (_FUNCTIONS[:VALUES] >> np.uint64(32)).astype(np.uint32)
-_FACTORS = (_FUNCTIONS[VALUES:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_FUNCTIONS = mixed(np.arange(1, FINE_VALUES + 1, dtype=np.uint64))
+_FLIPS = (_FUNCTIONS >> np.uint64(32)).astype(np.uint32)
+_FACTORS = _FUNCTIONS.astype(np.uint32) | np.uint32(1)
 
 
-def least_agreement(percent: int) -> int:
-    """Values that two documents at the threshold agree in, but for one pair in 100,000."""
+def least_agreement(percent: int, values: int, deviations: float = 4.5) -> int:
+    """Values that two documents at the threshold agree in, but for one pair in 100,000 at 4.5 standard deviations."""
     share = percent / 100
-    return max(1, int(VALUES * share - 4.5 * (VALUES * share * (1 - share)) ** 0.5))
+    return max(1, int(values * share - deviations * (values * share * (1 - share)) ** 0.5))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -65,12 +67,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield shingle_hashes(words.hashes[begin:end], end - begin) if end > begin else every[:0]
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """One byte of the least value under each hash function."""
+def sketch(shingles: np.ndarray, values: int = VALUES) -> np.ndarray:
+    """One byte of the least value under each of the first ``values`` hash functions."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
-    for begin in range(0, len(short), 1 << 13):
-        np.minimum(least, ((short[begin : begin + (1 << 13), None] ^ _FLIPS) * _FACTORS).min(axis=0), out=least)
+    least = np.full(values, 0xFFFFFFFF, np.uint32)
+    for begin in range(0, len(short), 1 << 12):
+        part = short[begin : begin + (1 << 12), None]
+        np.minimum(least, ((part ^ _FLIPS[:values]) * _FACTORS[:values]).min(axis=0), out=least)
     return (least ^ least >> np.uint32(8) ^ least >> np.uint32(16)).astype(np.uint8)
 
 
@@ -86,36 +89,32 @@ def _children(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.n
     return rows, mixed(nodes[rows] + step * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _sketches(column: pa.Array) -> np.ndarray:
+def _sketches(column: pa.Array, values: int = VALUES) -> np.ndarray:
     offsets = np.frombuffer(column.buffers()[1], np.int32)
     begin = int(offsets[column.offset]) if len(column) else 0
     data = np.frombuffer(column.buffers()[2], np.uint8) if len(column) else np.zeros(0, np.uint8)
-    return data[begin : begin + len(column) * VALUES].reshape(-1, VALUES)
+    return data[begin : begin + len(column) * values].reshape(-1, values)
 
 
 def _binary(sketches: np.ndarray) -> pa.Array:
     data = np.ascontiguousarray(sketches)
-    offsets = np.arange(len(data) + 1, dtype=np.int32) * VALUES
+    offsets = np.arange(len(data) + 1, dtype=np.int32) * data.shape[1]
     return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-_FOUND = "a long, b long, node long, sketch binary, component long"
+_FOUND = "a long, b long, node long"
 
 
-def _found(a=(), b=(), ids=(), nodes=(), sketches=None, components=None) -> pa.RecordBatch:
-    """Pairs ``(a, b)`` to confirm and rows to search on, in one table."""
+def _found(a=(), b=(), ids=(), nodes=()) -> pa.RecordBatch:
+    """Pairs ``(a, b)`` to confirm, and documents ``a`` with a ``node`` to search on, in one table."""
     n, m = len(a), len(ids)
-    components = pa.nulls(m, pa.int64()) if components is None else pa.array(components, pa.int64())
-    kept = _binary(sketches) if m else pa.nulls(0, pa.binary())
     return pa.RecordBatch.from_arrays(
         [
             pa.array(np.concatenate((a, ids)).astype(np.int64)),
             pa.concat_arrays([pa.array(b, pa.int64()), pa.nulls(m, pa.int64())]),
-            pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(np.asarray(nodes, np.uint64).view(np.int64))]),
-            pa.concat_arrays([pa.nulls(n, pa.binary()), kept]),
-            pa.concat_arrays([pa.nulls(n, pa.int64()), components]),
+            pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(np.asarray(nodes).astype(np.int64))]),
         ],
-        ["a", "b", "node", "sketch", "component"],
+        ["a", "b", "node"],
     )
 
 
@@ -133,12 +132,14 @@ def _plant(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(ids[at]), _binary(sketches[at])], ["node", "id", "sketch"])
 
 
-def _compare_with_first(agreement: int):
+def _compare_with_first(percent: int):
     """Over rows sorted by node and id: compare each document with its node's first.
 
     Also passes on the rows of nodes with three documents or more, whose other
-    pairs are still open. Only a node's first two rows are ever remembered.
+    pairs are still open; there, only likely pairs are tried at once. Only a
+    node's first two rows are ever remembered.
     """
+    possible, likely = least_agreement(percent, VALUES), least_agreement(percent, VALUES, 1)
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, ids, sketches = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8)
@@ -155,12 +156,13 @@ def _compare_with_first(agreement: int):
             first = np.repeat(starts, sizes)
             rows = np.flatnonzero(np.arange(len(node)) > first)
             rows = rows[rows >= held]
-            rows = rows[(sketches[rows] == sketches[first[rows]]).sum(axis=1) >= agreement]
             going_on = np.repeat(sizes >= 3, sizes)
+            agreement = (sketches[rows] == sketches[first[rows]]).sum(axis=1)
+            rows = rows[agreement >= np.where(going_on[rows], likely, possible)]
             if passed:
                 going_on[:held] = False
                 going_on[held : sizes[0]] = True
-            yield _found(ids[first[rows]], ids[rows], ids[going_on], node[going_on], sketches[going_on])
+            yield _found(ids[first[rows]], ids[rows], ids[going_on], node[going_on])
             last = starts[-1]
             passed = bool(sizes[-1] >= 3 or (len(starts) == 1 and passed))
             node, ids, sketches = node[last : last + 2], ids[last : last + 2], sketches[last : last + 2]
@@ -168,49 +170,52 @@ def _compare_with_first(agreement: int):
     return compare
 
 
-def _pairs_between(ids: np.ndarray, components: np.ndarray, sketches: np.ndarray, agreement: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs_between(ids: np.ndarray, components: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a node that are alike and lie in different components."""
+    coarse, fine = least_agreement(percent, VALUES), least_agreement(percent, FINE_VALUES)
+    short = np.ascontiguousarray(sketches[:, :VALUES])
     for i in range(0, len(ids), 128):
-        for j in range(i, len(ids), 512):
-            alike = (sketches[i : i + 128, None] == sketches[None, j : j + 512]).sum(axis=2) >= agreement
+        for j in range(i - i % 512, len(ids), 512):
+            alike = (short[i : i + 128, None] == short[None, j : j + 512]).sum(axis=2, dtype=np.uint8) >= coarse
             alike &= components[i : i + 128, None] != components[None, j : j + 512]
             a, b = np.nonzero(alike)
-            a, b = ids[a + i], ids[b + j]
-            yield a[a < b], b[a < b]
-            if j > i:
-                yield b[b < a], a[b < a]
+            a, b = a + i, b + j
+            a, b = a[a < b], b[a < b]
+            for begin in range(0, len(a), 1 << 14):
+                x, y = a[begin : begin + (1 << 14)], b[begin : begin + (1 << 14)]
+                same = (sketches[x] == sketches[y]).sum(axis=1) >= fine
+                yield np.minimum(ids[x], ids[y])[same], np.maximum(ids[x], ids[y])[same]
 
 
-def _compare_components(agreement: int, limit: float):
+def _compare_components(percent: int, limit: float):
     """Over rows sorted by node: compare small nodes exhaustively, and let large ones branch."""
 
     def branch(node, ids, components, sketches) -> pa.RecordBatch:
-        rows, children = _children(node.view(np.uint64), sketches)
-        return _found(ids=ids[rows], nodes=children, sketches=sketches[rows], components=components[rows])
+        rows, children = _children(node.view(np.uint64), sketches[:, :VALUES])
+        return _found(ids=ids[rows], nodes=children.view(np.int64))
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8)]
+        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, FINE_VALUES), np.uint8)]
         large = None
 
         def settle(node, ids, components, sketches) -> Iterator[pa.RecordBatch]:
-            if not len(ids):
-                return
-            if node[0] == large or len(ids) > limit:
+            if len(ids) and (node[0] == large or len(ids) > limit):
                 yield branch(node, ids, components, sketches)
-            else:
-                found = list(_pairs_between(ids, components, sketches, agreement))
-                yield _found(np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found]))
+            elif len(ids):
+                for a, b in _pairs_between(ids, components, sketches, percent):
+                    if len(a):
+                        yield _found(a, b)
 
         for part in parts:
             if not part.num_rows:
                 continue
-            own = [part.column(name).to_numpy() for name in ("node", "id", "component")] + [_sketches(part.column("sketch"))]
+            own = [part.column(name).to_numpy() for name in ("node", "id", "component")] + [_sketches(part.column("sketch"), FINE_VALUES)]
             held = [np.concatenate(pair) for pair in zip(held, own)]
             bounds = np.concatenate(([0], np.flatnonzero(np.diff(held[0])) + 1))
             for begin, end in zip(bounds[:-1], bounds[1:]):
                 yield from settle(*(x[begin:end] for x in held))
             held = [x[bounds[-1] :] for x in held]
-            if len(held[0]) > limit or (len(held[0]) and held[0][0] == large):
+            if len(held[0]) > limit or held[0][0] == large:
                 # a large node branches as it comes, so it is never held whole
                 large = held[0][0]
                 yield branch(*held)
@@ -256,7 +261,6 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/decadal/near_duplicates/{uuid.uuid4().hex}"
-    agreement = least_agreement(percent)
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
@@ -282,30 +286,32 @@ def near_duplicate_groups(
     classes = described.where("id is not null and digest is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("least"))
     planted = classes.select("least.*").mapInArrow(_plant, "node long, id long, sketch binary")
     nodes = planted.repartition("node").sortWithinPartitions("node", "id")
-    first = stored(nodes.mapInArrow(_compare_with_first(agreement), _FOUND), "first")
+    first = stored(nodes.mapInArrow(_compare_with_first(percent), _FOUND), "first")
     pairs = first.where("b is not null").select("a", "b").distinct()
-    rows = first.where("b is null").select("node", F.col("a").alias("id"), "sketch")
+    rows = first.where("b is null").select("node", F.col("a").alias("id"))
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            sets = [shingles.tobytes() for shingles in shingle_sets(part.column(1), width)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+            sets = list(shingle_sets(part.column(1), width))
+            fine = np.array([sketch(shingles, FINE_VALUES) for shingles in sets], np.uint8).reshape(-1, FINE_VALUES)
+            stored_sets = pa.array([shingles.tobytes() for shingles in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), stored_sets, _binary(fine)], ["id", "shingles", "sketch"])
 
     needed = first.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(hashed, "id long, shingles binary"), "sets")
+    sets = stored(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(hashed, "id long, shingles binary, sketch binary"), "sets")
     links = stored(_confirmed(pairs, sets, percent), "links")
     components = connected_components(links)
 
-    rows = rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     more = []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
+        rows = rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         several = rows.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = rows.join(several.select("node"), "node", "left_semi").select("node", "id", "component", "sketch")
-        nodes = rows.repartition("node").sortWithinPartitions("node")
+        rows = rows.join(several.select("node"), "node", "left_semi").join(sets.select("id", "sketch"), "id")
+        nodes = rows.select("node", "id", "component", "sketch").repartition("node").sortWithinPartitions("node")
         limit = NODE_LIMIT if depth < LAST_DEPTH else float("inf")
-        found = stored(nodes.mapInArrow(_compare_components(agreement, limit), _FOUND), f"depth={depth}")
+        found = stored(nodes.mapInArrow(_compare_components(percent, limit), _FOUND), f"depth={depth}")
         more.append(found.where("b is not null").select("a", "b"))
-        rows = found.where("b is null").select("node", F.col("a").alias("id"), "component", "sketch")
+        rows = found.where("b is null").select("node", F.col("a").alias("id"))
         if rows.isEmpty():
             break
     between = more[0]
