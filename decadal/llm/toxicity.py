@@ -25,9 +25,11 @@ from decadal.llm.text_arrays import ALPHANUMERIC, hash_flags, mixed, occurrences
 
 # Labelled texts in the index, at most, for each label.
 EXAMPLES = 3_000
-# Terms that tell the labels apart, at most, and how surely they must (chi-squared).
+# Terms that tell the labels apart, at most, how surely they must (chi-squared), and how many
+# times as frequent they must be with one label as with the other.
 TERMS = 4_000
-LEAST_CHI = 12.0
+LEAST_CHI = 20.0
+LEAST_RATIO = 3.0
 # Beginnings of words that are terms of their own, in bytes.
 BEGINNINGS = (5, 8)
 NEIGHBOURS = 15
@@ -148,7 +150,8 @@ def learn_examples(
     n, seen = float(bad + good), F.col("bad") + F.col("good")
     difference = F.col("bad") * good - F.col("good") * bad
     chi = difference * difference * n / (seen * (n - seen) * max(1, bad) * max(1, good))
-    telling = counts.where(seen < n).withColumn("chi", chi).where(F.col("chi") >= LEAST_CHI).orderBy(F.desc("chi"), "term").limit(TERMS)
+    ratio = (F.col("bad") + 0.5) * max(1, good) / ((F.col("good") + 0.5) * max(1, bad))
+    telling = counts.where((seen < n) & ((ratio >= LEAST_RATIO) | (ratio <= 1 / LEAST_RATIO))).withColumn("chi", chi).where(F.col("chi") >= LEAST_CHI).orderBy(F.desc("chi"), "term").limit(TERMS)
     terms = np.sort(telling.select("term").toArrow().column("term").to_numpy().view(np.uint64))
 
     def frequencies(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
