@@ -12,7 +12,10 @@ Two things keep the work linear in large groups of copies. Documents with equal
 sets are one document from the start. And since groups are what is asked for,
 each document is first compared with one member of its node only, and
 afterwards nodes are searched further only for links between documents that are
-not yet in one group. Every link is confirmed on the full sets.
+not yet in one group. A sketch also tells, for each of many bits, whether an odd
+number of shingles falls on it. Where two documents differ in more bits than
+their sizes allow at the threshold, the pair is out, so that hardly any but real
+links remain. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -33,9 +36,9 @@ from decadal.llm.text_arrays import NOT_SPACE, mixed, shingle_hashes, slices, wo
 SHINGLE_WORDS = 5
 # Share of the union that two documents must have in common, in hundredths.
 PERCENT = 80
+# Minwise values in a sketch, of one byte each, and bits that tell odd from even numbers of shingles.
 VALUES = 64
-# Values in the finer sketch that documents with several possible partners are compared by.
-FINE_VALUES = 576
+BITS = 2048
 # A pair at the threshold is missed by one tree with probability 0.36, by all with 0.00003.
 TREES = 10
 FIRST_DEPTH = 3
@@ -44,7 +47,8 @@ NODE_LIMIT = 4096
 # Documents that still share a node at this depth agree almost everywhere; they are compared however many they are.
 LAST_DEPTH = 40
 
-_FUNCTIONS = mixed(np.arange(1, FINE_VALUES + 1, dtype=np.uint64))
+_WIDTH = VALUES + BITS // 8
+_FUNCTIONS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64))
 _FLIPS = (_FUNCTIONS >> np.uint64(32)).astype(np.uint32)
 _FACTORS = _FUNCTIONS.astype(np.uint32) | np.uint32(1)
 
@@ -55,6 +59,25 @@ def least_agreement(percent: int, values: int, deviations: float = 4.5) -> int:
     return max(1, int(values * share - deviations * (values * share * (1 - share)) ** 0.5))
 
 
+def most_odd_bits(sizes: np.ndarray, percent: int, deviations: float = 4.5) -> np.ndarray:
+    """Bits that two sets at the threshold differ in at most, by the sum of their sizes.
+
+    Sets differ in no more bits than shingles. If they differ in many shingles,
+    some fall on one bit, and the number of bits is taken from its distribution.
+    """
+    shingles = sizes * ((100 - percent) / (100 + percent))
+    apart = np.exp(-4 * shingles / BITS)
+    mean = BITS / 2 * (1 - np.sqrt(apart))
+    variance = np.maximum(BITS / 4 * (1 - apart) - shingles * apart, 0)
+    return np.minimum(shingles + 1e-6, mean + deviations * np.sqrt(variance))
+
+
+def _alike(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sketches may belong to sets at the threshold; ``sizes`` holds the sums of both sets' sizes."""
+    odd = np.bitwise_count(one[:, VALUES:] ^ other[:, VALUES:]).sum(axis=1, dtype=np.int64)
+    return odd <= most_odd_bits(sizes, percent)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted hashes; a text of fewer words is one shingle."""
     for _, part in slices(texts):
@@ -67,14 +90,16 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield shingle_hashes(words.hashes[begin:end], end - begin) if end > begin else every[:0]
 
 
-def sketch(shingles: np.ndarray, values: int = VALUES) -> np.ndarray:
-    """One byte of the least value under each of the first ``values`` hash functions."""
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One byte of the least value under each hash function, then the bits on which an odd number of shingles falls."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(values, 0xFFFFFFFF, np.uint32)
+    least = np.full(VALUES, 0xFFFFFFFF, np.uint32)
     for begin in range(0, len(short), 1 << 12):
         part = short[begin : begin + (1 << 12), None]
-        np.minimum(least, ((part ^ _FLIPS[:values]) * _FACTORS[:values]).min(axis=0), out=least)
-    return (least ^ least >> np.uint32(8) ^ least >> np.uint32(16)).astype(np.uint8)
+        np.minimum(least, ((part ^ _FLIPS) * _FACTORS).min(axis=0), out=least)
+    least = (least ^ least >> np.uint32(8) ^ least >> np.uint32(16)).astype(np.uint8)
+    counts = np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS)
+    return np.concatenate((least, np.packbits((counts & 1).astype(np.uint8))))
 
 
 def _children(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,11 +114,11 @@ def _children(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.n
     return rows, mixed(nodes[rows] + step * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _sketches(column: pa.Array, values: int = VALUES) -> np.ndarray:
+def _sketches(column: pa.Array, width: int = _WIDTH) -> np.ndarray:
     offsets = np.frombuffer(column.buffers()[1], np.int32)
     begin = int(offsets[column.offset]) if len(column) else 0
     data = np.frombuffer(column.buffers()[2], np.uint8) if len(column) else np.zeros(0, np.uint8)
-    return data[begin : begin + len(column) * values].reshape(-1, values)
+    return data[begin : begin + len(column) * width].reshape(-1, width)
 
 
 def _binary(sketches: np.ndarray) -> pa.Array:
@@ -123,7 +148,7 @@ def _plant(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         for begin in range(0, part.num_rows, 2048):
             rows = part.slice(begin, 2048)
-            sketches, ids = _sketches(rows.column("sketch")), rows.column("id").to_numpy()
+            sketches, ids = _sketches(rows.column("sketch"))[:, :VALUES], rows.column("id").to_numpy()
             at = np.tile(np.arange(len(ids)), TREES)
             nodes = np.repeat(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), len(ids))
             for _ in range(FIRST_DEPTH):
@@ -150,7 +175,7 @@ def _compare_with_first(percent: int):
             held = len(node)
             node = np.concatenate((node, part.column("node").to_numpy()))
             ids = np.concatenate((ids, part.column("id").to_numpy()))
-            sketches = np.concatenate((sketches, _sketches(part.column("sketch"))))
+            sketches = np.concatenate((sketches, _sketches(part.column("sketch"), VALUES)))
             starts = np.concatenate(([0], np.flatnonzero(np.diff(node)) + 1))
             sizes = np.diff(np.concatenate((starts, [len(node)])))
             first = np.repeat(starts, sizes)
@@ -170,46 +195,46 @@ def _compare_with_first(percent: int):
     return compare
 
 
-def _pairs_between(ids: np.ndarray, components: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs_between(ids: np.ndarray, components: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a node that are alike and lie in different components."""
-    coarse, fine = least_agreement(percent, VALUES), least_agreement(percent, FINE_VALUES)
-    short = np.ascontiguousarray(sketches[:, :VALUES])
+    least = least_agreement(percent, VALUES)
+    minwise = np.ascontiguousarray(sketches[:, :VALUES])
     for i in range(0, len(ids), 128):
         for j in range(i - i % 512, len(ids), 512):
-            alike = (short[i : i + 128, None] == short[None, j : j + 512]).sum(axis=2, dtype=np.uint8) >= coarse
-            alike &= components[i : i + 128, None] != components[None, j : j + 512]
-            a, b = np.nonzero(alike)
+            near = (minwise[i : i + 128, None] == minwise[None, j : j + 512]).sum(axis=2, dtype=np.uint8) >= least
+            near &= components[i : i + 128, None] != components[None, j : j + 512]
+            a, b = np.nonzero(near)
             a, b = a + i, b + j
             a, b = a[a < b], b[a < b]
             for begin in range(0, len(a), 1 << 14):
                 x, y = a[begin : begin + (1 << 14)], b[begin : begin + (1 << 14)]
-                same = (sketches[x] == sketches[y]).sum(axis=1) >= fine
+                same = _alike(sizes[x] + sizes[y], sketches[x], sketches[y], percent)
                 yield np.minimum(ids[x], ids[y])[same], np.maximum(ids[x], ids[y])[same]
 
 
 def _compare_components(percent: int, limit: float):
     """Over rows sorted by node: compare small nodes exhaustively, and let large ones branch."""
 
-    def branch(node, ids, components, sketches) -> pa.RecordBatch:
+    def branch(node, ids, components, sizes, sketches) -> pa.RecordBatch:
         rows, children = _children(node.view(np.uint64), sketches[:, :VALUES])
         return _found(ids=ids[rows], nodes=children.view(np.int64))
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, FINE_VALUES), np.uint8)]
+        held = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, _WIDTH), np.uint8)]
         large = None
 
-        def settle(node, ids, components, sketches) -> Iterator[pa.RecordBatch]:
+        def settle(node, ids, components, sizes, sketches) -> Iterator[pa.RecordBatch]:
             if len(ids) and (node[0] == large or len(ids) > limit):
-                yield branch(node, ids, components, sketches)
+                yield branch(node, ids, components, sizes, sketches)
             elif len(ids):
-                for a, b in _pairs_between(ids, components, sketches, percent):
+                for a, b in _pairs_between(ids, components, sizes, sketches, percent):
                     if len(a):
                         yield _found(a, b)
 
         for part in parts:
             if not part.num_rows:
                 continue
-            own = [part.column(name).to_numpy() for name in ("node", "id", "component")] + [_sketches(part.column("sketch"), FINE_VALUES)]
+            own = [part.column(name).to_numpy() for name in ("node", "id", "component", "n_shingles")] + [_sketches(part.column("sketch"))]
             held = [np.concatenate(pair) for pair in zip(held, own)]
             bounds = np.concatenate(([0], np.flatnonzero(np.diff(held[0])) + 1))
             for begin, end in zip(bounds[:-1], bounds[1:]):
@@ -225,6 +250,20 @@ def _compare_components(percent: int, limit: float):
     return compare
 
 
+def _possible(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may be at the threshold by their sketches."""
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            alike = _alike(part.column("sizes").to_numpy(), _sketches(part.column("one")), _sketches(part.column("other")), percent)
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(alike))
+
+    one = sketched.select(F.col("id").alias("a"), F.col("n_shingles").alias("size"), F.col("sketch").alias("one"))
+    other = sketched.select(F.col("id").alias("b"), F.col("n_shingles").alias("other_size"), F.col("sketch").alias("other"))
+    sides = pairs.join(one, "a").join(other, "b").select("a", "b", (F.col("size") + F.col("other_size")).alias("sizes"), "one", "other")
+    return sides.mapInArrow(compare, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets have ``percent`` hundredths of their union in common."""
 
@@ -273,7 +312,7 @@ def near_duplicate_groups(
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 sketches.append(sketch(shingles))
-            sketches = np.array(sketches, np.uint8).reshape(-1, VALUES)
+            sketches = np.array(sketches, np.uint8).reshape(-1, _WIDTH)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _binary(sketches)],
                 ["id", "n_shingles", "digest", "sketch"],
@@ -282,32 +321,36 @@ def near_duplicate_groups(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stored(texts.mapInArrow(describe, "id long, n_shingles long, digest binary, sketch binary"), "described")
 
+    def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            sets = [shingles.tobytes() for shingles in shingle_sets(part.column(1), width)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are links, by the full sets of the documents in them."""
+        pairs = stored(pairs, f"{name}_pairs")
+        needed = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{name}_ids")
+        sets = texts.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(hashed, "id long, shingles binary")
+        return stored(_confirmed(pairs, stored(sets, f"{name}_sets"), percent), name)
+
     # documents with equal sets are searched for as one, the one with the smallest id
-    classes = described.where("id is not null and digest is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("least"))
-    planted = classes.select("least.*").mapInArrow(_plant, "node long, id long, sketch binary")
+    known = described.where("id is not null and digest is not null")
+    classes = stored(known.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("least")), "classes")
+    sketched = classes.select("least.*")
+    planted = sketched.select("id", "sketch").mapInArrow(_plant, "node long, id long, sketch binary")
     nodes = planted.repartition("node").sortWithinPartitions("node", "id")
     first = stored(nodes.mapInArrow(_compare_with_first(percent), _FOUND), "first")
-    pairs = first.where("b is not null").select("a", "b").distinct()
     rows = first.where("b is null").select("node", F.col("a").alias("id"))
-
-    def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            sets = list(shingle_sets(part.column(1), width))
-            fine = np.array([sketch(shingles, FINE_VALUES) for shingles in sets], np.uint8).reshape(-1, FINE_VALUES)
-            stored_sets = pa.array([shingles.tobytes() for shingles in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column(0), stored_sets, _binary(fine)], ["id", "shingles", "sketch"])
-
-    needed = first.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(hashed, "id long, shingles binary, sketch binary"), "sets")
-    links = stored(_confirmed(pairs, sets, percent), "links")
+    pairs = first.where("b is not null").select("a", "b").distinct()
+    links = linked(_possible(pairs, sketched, percent), "links")
     components = connected_components(links)
 
     more = []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
         rows = rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         several = rows.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = rows.join(several.select("node"), "node", "left_semi").join(sets.select("id", "sketch"), "id")
-        nodes = rows.select("node", "id", "component", "sketch").repartition("node").sortWithinPartitions("node")
+        rows = rows.join(several.select("node"), "node", "left_semi").join(sketched, "id")
+        nodes = rows.select("node", "id", "component", "n_shingles", "sketch").repartition("node").sortWithinPartitions("node")
         limit = NODE_LIMIT if depth < LAST_DEPTH else float("inf")
         found = stored(nodes.mapInArrow(_compare_components(percent, limit), _FOUND), f"depth={depth}")
         more.append(found.where("b is not null").select("a", "b"))
@@ -317,7 +360,7 @@ def near_duplicate_groups(
     between = more[0]
     for pairs_there in more[1:]:
         between = between.union(pairs_there)
-    between = stored(_confirmed(between.distinct(), sets, percent), "links_between")
+    between = linked(between.distinct(), "links_between")
     if not between.isEmpty():
         components = connected_components(links.union(between))
 
