@@ -115,6 +115,27 @@ def add_token_ids(docs: DataFrame, ranks: bytes, text_col: str = "text") -> Data
     return out.mapInArrow(_over_rows(ranks, row, at, [pa.list_(pa.int32())], schema.names), schema)
 
 
+def add_checked_token_ids(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids``, their number ``n_tokens``, and ``decodes``: whether they decode to the text's exact bytes.
+
+    Texts are encoded and decoded in one pass, so each passes through Python
+    once. A null text counts as an empty one. Columns of those names are
+    replaced. An empty table stays empty.
+    """
+    out = docs.drop("token_ids", "n_tokens", "decodes")
+    schema = schema_with(out, "token_ids array<int>, n_tokens long, decodes boolean")
+
+    def row(bpe: tiktoken.Encoding) -> Callable:
+        def checked(text: str | None) -> tuple[list[int], int, bool]:
+            ids = encode(text or "", bpe)
+            return ids, len(ids), bpe.decode_bytes(ids) == (text or "").encode()
+
+        return checked
+
+    kinds = [pa.list_(pa.int32()), pa.int64(), pa.bool_()]
+    return out.mapInArrow(_over_rows(ranks, row, out.columns.index(text_col), kinds, schema.names), schema)
+
+
 def add_decoded_text(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", name: str = "decoded") -> DataFrame:
     """Add ``name``: the bytes of a row's ids, joined. Null ids give no bytes."""
     out = docs.drop(name)

@@ -72,7 +72,7 @@ def most_odd_bits(sizes: np.ndarray, percent: int, deviations: float = 4.5) -> n
     return np.minimum(shingles + 1e-6, mean + deviations * np.sqrt(variance))
 
 
-def _alike(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+def may_be_alike(sizes: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sketches may belong to sets at the threshold; ``sizes`` holds the sums of both sets' sizes."""
     odd = np.bitwise_count(one[:, VALUES:] ^ other[:, VALUES:]).sum(axis=1, dtype=np.int64)
     return odd <= most_odd_bits(sizes, percent)
@@ -208,7 +208,7 @@ def _pairs_between(ids: np.ndarray, components: np.ndarray, sizes: np.ndarray, s
             a, b = a[a < b], b[a < b]
             for begin in range(0, len(a), 1 << 14):
                 x, y = a[begin : begin + (1 << 14)], b[begin : begin + (1 << 14)]
-                same = _alike(sizes[x] + sizes[y], sketches[x], sketches[y], percent)
+                same = may_be_alike(sizes[x] + sizes[y], sketches[x], sketches[y], percent)
                 yield np.minimum(ids[x], ids[y])[same], np.maximum(ids[x], ids[y])[same]
 
 
@@ -255,7 +255,7 @@ def _possible(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            alike = _alike(part.column("sizes").to_numpy(), _sketches(part.column("one")), _sketches(part.column("other")), percent)
+            alike = may_be_alike(part.column("sizes").to_numpy(), _sketches(part.column("one")), _sketches(part.column("other")), percent)
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(alike))
 
     one = sketched.select(F.col("id").alias("a"), F.col("n_shingles").alias("size"), F.col("sketch").alias("one"))
@@ -323,8 +323,11 @@ def near_duplicate_groups(
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            sets = [shingles.tobytes() for shingles in shingle_sets(part.column(1), width)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+            # some texts at a time, since sets are larger than texts
+            for begin in range(0, part.num_rows, 1024):
+                ids, some = part.slice(begin, 1024).columns
+                sets = [shingles.tobytes() for shingles in shingle_sets(some, width)]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], ["id", "shingles"])
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that are links, by the full sets of the documents in them."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Texts are taken in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _U64 = np.uint64
 _TABLE_BITS = 20

@@ -15,7 +15,7 @@ from decadal.llm.components import connected_components
 from decadal.llm.decontamination import mark_benchmark_passages
 from decadal.llm.language_id import add_language, learn_profiles
 from decadal.llm.line_dedup import drop_repeated_lines
-from decadal.llm.near_duplicates import near_duplicate_groups
+from decadal.llm.near_duplicates import may_be_alike, most_odd_bits, near_duplicate_groups, sketch
 from decadal.llm.sharding import permuted, row_number_at, shard_rows
 from decadal.llm.text_arrays import ALPHANUMERIC, words_of
 from decadal.llm.toxicity import add_toxicity, learn_examples
@@ -109,6 +109,16 @@ def test_near_duplicates_match_brute_force(documents):
     assert found[None].kept and found[None].component_id is None
 
 
+def test_odd_bits_never_rule_out_a_pair_at_the_threshold():
+    pick = np.random.default_rng(5)
+    for shared, own in [(8, 1), (80, 10), (800, 100), (8_000, 1_000)]:
+        for _ in range(20):
+            hashes = pick.integers(0, 1 << 63, shared + 2 * own, dtype=np.uint64)
+            one, other = sketch(hashes[: shared + own]), sketch(np.delete(hashes, slice(shared, shared + own)))
+            assert may_be_alike(np.array([2 * (shared + own)]), one[None], other[None], 80)[0]
+    assert most_odd_bits(np.array([18]), 80)[0] < 3
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
@@ -125,6 +135,10 @@ def test_tokens_round_trip_and_chunks_change_nothing(documents, ranks):
     tokens = byte_bpe.add_decoded_text(byte_bpe.add_token_ids(documents(rows), ranks), ranks)
     for r in tokens.collect():
         assert r.token_ids == bpe.encode_ordinary(r.text or "") and bytes(r.decoded).decode() == (r.text or "")
+    checked = {r.doc_id: r for r in byte_bpe.add_checked_token_ids(documents(rows), ranks).collect()}
+    for i, text in rows:
+        ids = bpe.encode_ordinary(text or "")
+        assert (checked[i].token_ids, checked[i].n_tokens, checked[i].decodes) == (ids, len(ids), True)
 
 
 def test_language_of_held_out_texts(spark, documents):
