@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decadal.config import shared_dir
-from decadal.llm.byte_bpe import add_decoded_text, add_token_ids
+from decadal.llm.byte_bpe import add_checked_token_ids
 from decadal.llm.corpus_jobs import tokenizer_ranks
 from decadal.llm.decontamination import mark_benchmark_passages
 from decadal.llm.language_id import UNDETERMINED, add_language, learn_profiles
@@ -48,10 +48,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Add each text's token ids, and whether they decode to the text again."""
-    ranks = tokenizer_ranks()
-    tokens = add_decoded_text(add_token_ids(docs, ranks), ranks, name="decoded")
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decodes": same}).drop("decoded")
+    return add_checked_token_ids(docs, tokenizer_ranks())
 
 
 STAGES = [
