@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decadal.llm.text_arrays import ALPHANUMERIC, hash_flags, mixed, occurrences, schema_with, slices, words_of
@@ -125,8 +125,8 @@ def learn_examples(
     """
     labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1) and id is not null")
     totals = {row.label: row["count"] for row in labelled.groupBy("label").count().collect()}
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples).select("id", "label")
+    clean, toxic = (labelled.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(examples) for label in (0, 1))
+    chosen = clean.union(toxic)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").select("id", "label", "text")
     texts = texts.checkpoint()
 
