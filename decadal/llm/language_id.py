@@ -8,8 +8,10 @@ possible if the profile lacks it. The language with the least sum wins.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +23,57 @@ from decadal.llm.text_arrays import schema_with
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
-_BETWEEN = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"[\p{L}\p{M}]+")
 # Texts are counted in pieces of this many characters, which bounds the memory for long ones.
 _PIECE = 1 << 18
 
 
+@cache
+def _letter_table() -> np.ndarray:
+    """Every code point by itself if it belongs to words, else a space."""
+    table = np.full(sys.maxunicode + 1, 32, np.int64)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, len(table))]))
+    letters = np.frombuffer("".join(_LETTER.findall(every)).encode("utf-32-le"), np.uint32)
+    table[letters] = letters
+    table[0] = 0
+    return table
+
+
 def _count(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Merge lists of n-grams with their counts into one, sorted by n-gram."""
     every, place = np.unique(np.concatenate(grams), return_inverse=True)
     return every, np.bincount(place, np.concatenate(counts), len(every)).astype(np.int64)
 
 
-def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """A text's n-grams with their counts, sorted by n-gram; each is three 21-bit code points in one number.
+def ngrams(*texts: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' n-grams with their counts, sorted by n-gram; each is up to three 21-bit code points in one number.
 
-    Only letters matter: what lies between words is read as one space.
+    Only letters matter: what lies between words is read as one space. Only
+    runs of three characters are counted, and shorter n-grams are summed up from
+    those that begin with them. Two zeros after each text let its last
+    characters begin a run too, and keep n-grams from reaching into the next text.
     """
-    words = _BETWEEN.sub(" ", (text or "").lower()).strip()
-    if not words:
+    joined = "".join(f" {text.lower().replace('\0', ' ')} \0\0" for text in texts if text)
+    codes = _letter_table()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+    codes = codes[(codes != 32) | (np.roll(codes, 1) != 32)]
+    # a text without a letter is a space and two zeros by now, and has no n-gram
+    if not (codes > 32).any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    codes = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32).astype(np.int64)
     found = []
     for begin in range(0, len(codes), _PIECE):
         c = codes[begin : begin + _PIECE + 2]
-        own = c[:_PIECE]
-        pairs = (c[:-1] << 21 | c[1:])[:_PIECE]
-        triples = (c[:-2] << 42 | c[1:-1] << 21 | c[2:])[:_PIECE]
-        found.append(np.unique(np.concatenate([own[own != 32], pairs, triples]), return_counts=True))
-    return found[0] if len(found) == 1 else _count(*map(list, zip(*found)))
+        found.append(np.unique(c[:-2] << 42 | c[1:-1] << 21 | c[2:], return_counts=True))
+    runs, n = found[0] if len(found) == 1 else _count(*map(list, zip(*found)))
+    begin = np.searchsorted(runs, 1 << 42)
+    grams, counts = [runs[begin:]], [n[begin:]]
+    for _ in range(2):
+        shorter = grams[0] >> 21
+        first = np.flatnonzero(np.diff(shorter, prepend=-1))
+        counts.insert(0, np.add.reduceat(counts[0], first))
+        grams.insert(0, shorter[first])
+    every, totals = np.concatenate(grams), np.concatenate(counts)
+    whole = (every & 0x1FFFFF != 0) & (every != 32)
+    return every[whole], totals[whole]
 
 
 def ranked(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -99,17 +124,25 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     """
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, tuple[list, list]] = {}
+        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        waiting: dict[str, list[str]] = {}
+
+        def add_up(lang: str) -> None:
+            own = ngrams(*waiting.pop(lang))
+            totals[lang] = _count(*map(list, zip(totals[lang], own))) if lang in totals else own
+
         for part in parts:
+            sizes: dict[str, int] = {}
             for text, lang in zip(part.column(0), part.column(1).to_pylist()):
-                grams, counts = totals.setdefault(lang, ([], []))
-                own = ngrams(text.as_py())
-                grams.append(own[0])
-                counts.append(own[1])
-                if len(grams) == 256:
-                    grams[:], counts[:] = ([x] for x in _count(grams, counts))
-        for lang, (grams, counts) in totals.items():
-            every, n = _count(grams, counts)
+                text = text.as_py() or ""
+                waiting.setdefault(lang, []).append(text)
+                sizes[lang] = sizes.get(lang, 0) + len(text)
+                if sizes[lang] >= _PIECE:
+                    add_up(lang)
+                    sizes[lang] = 0
+            for lang in list(waiting):
+                add_up(lang)
+        for lang, (every, n) in totals.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(every), pa.string()), pa.array(every), pa.array(n)], ["lang", "gram", "n"])
 
     totals = (

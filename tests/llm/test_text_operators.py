@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ import pytest
 from decadal.llm import byte_bpe, fingerprints, html_text, url_filter
 from decadal.llm.components import connected_components
 from decadal.llm.decontamination import mark_benchmark_passages
-from decadal.llm.language_id import add_language, learn_profiles
+from decadal.llm.language_id import add_language, learn_profiles, ngrams
 from decadal.llm.line_dedup import drop_repeated_lines
 from decadal.llm.near_duplicates import may_be_alike, most_odd_bits, near_duplicate_groups, sketch
 from decadal.llm.sharding import permuted, row_number_at, shard_rows
@@ -141,6 +141,21 @@ def test_tokens_round_trip_and_chunks_change_nothing(documents, ranks):
         assert (checked[i].token_ids, checked[i].n_tokens, checked[i].decodes) == (ids, len(ids), True)
 
 
+def test_ngrams_match_a_count_by_slices():
+    texts = ["Ab, c!", "", None, "12 ...", "x", "a\0b", "é\u0301 日本  \n ab c", "ab " * 200_000]
+    for some in [*([text] for text in texts), texts]:
+        expected = Counter()
+        for text in some:
+            words = re.sub(r"[\s\d.,!\0]+", " ", (text or "").lower()).strip()
+            spaced = f" {words} " if words else ""
+            expected.update(spaced[i : i + n] for n in (1, 2, 3) for i in range(len(spaced) - n + 1))
+        del expected[" "]
+        grams, counts = ngrams(*some)
+        points = [[g >> 42, g >> 21 & 0x1FFFFF, g & 0x1FFFFF] for g in grams.tolist()]
+        assert {"".join(chr(p) for p in three if p): n for three, n in zip(points, counts.tolist())} == expected
+        assert (np.diff(grams) > 0).all()
+
+
 def test_language_of_held_out_texts(spark, documents):
     known = {"en": "the cat and the dog were here with those things that they thought", "de": "der hund und die katze waren nicht hier und das ist schön"}
     docs = spark.createDataFrame([(t, k) for k, t in known.items() for _ in range(3)] + [("x y", None)], "text string, lang string")
