@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("area_codes", "measure_labels", "record_layouts", "pl_segment1", "geo_lines", "segment_lines")
+TABLES = ("area_codes", "measure_labels", "record_layouts", "pl_segment1", "geo_lines", "segment_lines", "header_lines")
 
 
 def duck(base_dir: str):
