@@ -9,8 +9,16 @@ file, and only on request.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Quotes are doubled, and outer spaces belong to the text.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quoted empty text is read as such, and only a field with nothing in it as null.
+CSV_READ = {**CSV_TEXT, "multiLine": True, "nullValue": "\0", "emptyValue": ""}
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = "period", fmt: str = "parquet") -> None:
@@ -30,7 +38,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headed CSV, replacing what was at ``path``; one part file only on request."""
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").csv(path, header=True)
+    df.write.mode("overwrite").csv(path, header=True, **CSV_TEXT)
 
 
 def write_report(df: DataFrame, path: str) -> None:
@@ -52,6 +60,31 @@ def append_csv(df: DataFrame, path: str, reset: bool = False) -> None:
     df.write.mode("overwrite" if reset else "append").csv(path, header=True)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headed CSV as written here: nulls, empty texts, spaces, quotes and line breaks come back as they were."""
+    return spark.read.schema(schema).csv(path, header=True, **CSV_READ)
+
+
+def write_csv_in_turn(parts: Iterable[DataFrame], path: str) -> None:
+    """Write a CSV report part by part below one header, replacing what was at ``path``.
+
+    Each part becomes one file, so this is only for report-sized parts.
+    """
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append" if i else "overwrite").csv(path, header=not i, **CSV_TEXT)
+
+
+def read_csv_in_turn(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a report that ``write_csv_in_turn`` wrote; its header stands in one of the files only."""
+    texts = StructType()
+    header = F.lit(True)
+    for name in schema.names:
+        texts = texts.add(name, "string")
+        header = header & F.col(name).eqNullSafe(F.lit(name))
+    rows = spark.read.schema(texts).csv(path, header=False, **CSV_READ).where(~header)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def export_named_csv(spark: SparkSession, df: DataFrame, folder: str, name: str) -> str:
     """Write a report as the single file ``<folder>/<name>.csv``, replacing any earlier one.
 

@@ -8,6 +8,7 @@ from oracle import rows_equal
 
 from decadal.plans import panel_questions, report_runs, rollup_questions
 from decadal.plans.forecast_questions import forecast_report_files
+from decadal.sinks import reports
 
 
 def _parts(folder):
@@ -42,3 +43,22 @@ def test_population_reports_match_the_questions(spark, tiny_dir, tmp_path):
     assert ok, msg
     report_runs.population_questions_run(spark, tiny_dir, out).collect()
     assert len(_parts(os.path.join(out, "period_totals"))) == 1
+
+
+def test_exports_give_back_awkward_texts(spark, tmp_path):
+    # texts made up for the test
+    texts = [None, "", "  ", " a ", 'q"uo"te', '"', "\\", 'a\\"b', "a,b", "l1\nl2", "l1\r\nl2", "ñ", "null", "period"]
+    rows = [(i % 2, text, i if i % 3 else None) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "period int, label string, value long")
+    for _ in range(2):
+        named = reports.export_named_csv(spark, table, str(tmp_path), "counts")
+        reports.write_json(table, str(tmp_path / "json"))
+        reports.write_csv_in_turn([table.where(f"period = {p}") for p in (0, 1)], str(tmp_path / "turns"))
+    for found in (
+        reports.read_csv(spark, named, table.schema),
+        spark.read.schema(table.schema).json(str(tmp_path / "json")),
+        reports.read_csv_in_turn(spark, str(tmp_path / "turns"), table.schema),
+    ):
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
+    headers = [open(part, encoding="utf-8").read().count("period,label,value") for part in _parts(tmp_path / "turns")]
+    assert sorted(headers) == [0, 1]
