@@ -6,7 +6,10 @@ node picks one of the functions, sometimes two, and sends a document to the
 child for its value there, so that two documents as alike as the threshold
 share one child on average at any depth, while others soon part. Small nodes
 are compared exhaustively; large ones branch again. Independent trees repeat
-this until a pair at the threshold is met with the probability wanted.
+this until a pair at the threshold is met with the probability wanted. The
+deeper a pair must stay together, the more trees that takes, so documents whose
+nodes branch again are sent down further trees. Once that would cost more than
+to compare all documents left in large nodes with each other, this is done.
 
 Two things keep the work linear in large groups of copies. Documents with equal
 sets are one document from the start. And since groups are what is asked for,
@@ -22,7 +25,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +45,13 @@ PERCENT = 80
 # Minwise values in a sketch, of one byte each, and bits that tell odd from even numbers of shingles.
 VALUES = 64
 BITS = 2048
-# A pair at the threshold is missed by one tree with probability 0.36, by all with 0.00003.
-TREES = 10
+# Share of the pairs at the threshold that may be missed; the number of trees follows from it.
+MISSED = 0.00003
 FIRST_DEPTH = 3
 # A node with more documents branches again.
 NODE_LIMIT = 4096
-# Documents that still share a node at this depth agree almost everywhere; they are compared however many they are.
-LAST_DEPTH = 40
+# Children that a document goes to from a node, on average.
+CHILDREN = 1.25
 
 _WIDTH = VALUES + BITS // 8
 _FUNCTIONS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64))
@@ -59,6 +65,28 @@ def least_agreement(percent: int, values: int, deviations: float = 4.5) -> int:
     return max(1, int(values * share - deviations * (values * share * (1 - share)) ** 0.5))
 
 
+@cache
+def trees_needed(percent: int, depth: int) -> int:
+    """Trees after which no more than ``MISSED`` of the pairs at the threshold have shared no node at ``depth``.
+
+    Sketches of such pairs agree in more or fewer values by chance, and a pair
+    that agrees in few is parted more often in every tree.
+    """
+    agreeing = np.arange(VALUES + 1)
+    chance = np.array([comb(VALUES, k) * (percent / 100) ** k * (1 - percent / 100) ** (VALUES - k) for k in range(VALUES + 1)])
+    one, both = agreeing / VALUES, agreeing * (agreeing - 1) / (VALUES * (VALUES - 1))
+    together = np.ones(VALUES + 1)
+    for _ in range(depth):
+        together = CHILDREN * one * together - (CHILDREN - 1) * both * together**2
+    # pairs that agree in fewer values are not compared at all
+    agreeing = agreeing >= least_agreement(percent, VALUES)
+    chance, apart = chance[agreeing], 1 - together[agreeing]
+    enough = 1
+    while chance @ apart**enough > MISSED:
+        enough *= 2
+    return bisect_left(range(enough), True, lo=enough // 2, key=lambda trees: bool(chance @ apart**trees <= MISSED))
+
+
 def most_odd_bits(sizes: np.ndarray, percent: int, deviations: float = 4.5) -> np.ndarray:
     """Bits that two sets at the threshold differ in at most, by the sum of their sizes.
 
@@ -103,7 +131,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _children(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The children that documents go to from their nodes, as (row, child); 1.25 on average."""
+    """The children that documents go to from their nodes, as (row, child); ``CHILDREN`` on average."""
     chance = mixed(nodes)
     rows = np.arange(len(nodes))
     picks = (chance % np.uint64(VALUES)).astype(np.int64)
@@ -143,18 +171,24 @@ def _found(a=(), b=(), ids=(), nodes=()) -> pa.RecordBatch:
     )
 
 
-def _plant(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send every document down all trees to the first depth at which nodes are compared."""
-    for part in parts:
-        for begin in range(0, part.num_rows, 2048):
-            rows = part.slice(begin, 2048)
-            sketches, ids = _sketches(rows.column("sketch"))[:, :VALUES], rows.column("id").to_numpy()
-            at = np.tile(np.arange(len(ids)), TREES)
-            nodes = np.repeat(mixed(np.arange(1, TREES + 1, dtype=np.uint64)), len(ids))
-            for _ in range(FIRST_DEPTH):
-                own, nodes = _children(nodes, sketches[at])
-                at = at[own]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(ids[at]), _binary(sketches[at])], ["node", "id", "sketch"])
+def _plant(trees: range, depth: int):
+    """Send every document down some trees to a depth at which nodes are compared."""
+
+    def plant(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for begin in range(0, part.num_rows, 2048):
+                rows = part.slice(begin, 2048)
+                sketches, ids = _sketches(rows.column("sketch"))[:, :VALUES], rows.column("id").to_numpy()
+                # some trees at a time, which bounds the memory for many
+                for some in (trees[i : i + 16] for i in range(0, len(trees), 16)):
+                    at = np.tile(np.arange(len(ids)), len(some))
+                    nodes = np.repeat(mixed(np.array(some, np.uint64) + np.uint64(1)), len(ids))
+                    for _ in range(depth):
+                        own, nodes = _children(nodes, sketches[at])
+                        at = at[own]
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(ids[at]), _binary(sketches[at])], ["node", "id", "sketch"])
+
+    return plant
 
 
 def _compare_with_first(percent: int):
@@ -250,6 +284,16 @@ def _compare_components(percent: int, limit: float):
     return compare
 
 
+def _in_cells(docs: DataFrame, n: int, size: int) -> DataFrame:
+    """Deal ``n`` documents to nodes of about ``size``, so that any two of them share one."""
+    blocks = max(1, ceil(2 * n / size))
+    if blocks <= 2:
+        return docs.withColumn("node", F.lit(0).cast("long"))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    dealt = docs.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).where("block != other")
+    return dealt.withColumn("node", F.least("block", "other") * blocks + F.greatest("block", "other")).drop("block", "other")
+
+
 def _possible(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     """The pairs that may be at the threshold by their sketches."""
 
@@ -340,7 +384,8 @@ def near_duplicate_groups(
     known = described.where("id is not null and digest is not null")
     classes = stored(known.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("least")), "classes")
     sketched = classes.select("least.*")
-    planted = sketched.select("id", "sketch").mapInArrow(_plant, "node long, id long, sketch binary")
+    trees = trees_needed(percent, FIRST_DEPTH)
+    planted = sketched.select("id", "sketch").mapInArrow(_plant(range(trees), FIRST_DEPTH), "node long, id long, sketch binary")
     nodes = planted.repartition("node").sortWithinPartitions("node", "id")
     first = stored(nodes.mapInArrow(_compare_with_first(percent), _FOUND), "first")
     rows = first.where("b is null").select("node", F.col("a").alias("id"))
@@ -348,18 +393,32 @@ def near_duplicate_groups(
     links = linked(_possible(pairs, sketched, percent), "links")
     components = connected_components(links)
 
-    more = []
-    for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        rows = rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    def compared(nodes: DataFrame, limit: float, name: str) -> DataFrame:
+        nodes = nodes.select("node", "id", "component", "n_shingles", "sketch").repartition("node").sortWithinPartitions("node")
+        return stored(nodes.mapInArrow(_compare_components(percent, limit), _FOUND), name)
+
+    def with_component(rows: DataFrame) -> DataFrame:
+        return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    more, depth = [], FIRST_DEPTH
+    while True:
+        rows = with_component(rows)
         several = rows.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = rows.join(several.select("node"), "node", "left_semi").join(sketched, "id")
-        nodes = rows.select("node", "id", "component", "n_shingles", "sketch").repartition("node").sortWithinPartitions("node")
-        limit = NODE_LIMIT if depth < LAST_DEPTH else float("inf")
-        found = stored(nodes.mapInArrow(_compare_components(percent, limit), _FOUND), f"depth={depth}")
+        found = compared(rows.join(several.select("node"), "node", "left_semi").join(sketched, "id"), NODE_LIMIT, f"depth={depth}")
         more.append(found.where("b is not null").select("a", "b"))
         rows = found.where("b is null").select("node", F.col("a").alias("id"))
-        if rows.isEmpty():
+        left = stored(rows.select("id").distinct().join(sketched, "id"), f"left={depth}")
+        n_left = left.count()
+        if not n_left:
+            break
+        depth += 1
+        before, trees = trees, trees_needed(percent, depth)
+        if 2 * n_left / NODE_LIMIT <= trees * CHILDREN**depth:
+            cells = _in_cells(with_component(left), n_left, NODE_LIMIT)
+            more.append(compared(cells, float("inf"), "cells").select("a", "b"))
             break
+        further = left.select("id", "sketch").mapInArrow(_plant(range(before, trees), depth), "node long, id long, sketch binary")
+        rows = rows.union(further.select("node", "id"))
     between = more[0]
     for pairs_there in more[1:]:
         between = between.union(pairs_there)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from decadal.llm import byte_bpe, fingerprints, html_text, url_filter
+from decadal.llm import byte_bpe, fingerprints, html_text, near_duplicates, url_filter
 from decadal.llm.components import connected_components
 from decadal.llm.decontamination import mark_benchmark_passages
 from decadal.llm.language_id import add_language, learn_profiles, ngrams
@@ -109,6 +109,18 @@ def test_near_duplicates_match_brute_force(documents):
     assert found[None].kept and found[None].component_id is None
 
 
+@pytest.mark.parametrize("limit", [4, 64])
+def test_pairs_in_a_large_family_of_different_texts_are_found(documents, monkeypatch, limit):
+    monkeypatch.setattr(near_duplicates, "NODE_LIMIT", limit)
+    rows = []
+    for i in range(400):
+        # pairs have 180 of 220 words in common, other texts 150 of 250
+        words = [f"all{k}" for k in range(150)] + [f"pair{i // 2}x{k}" for k in range(30)] + [f"own{i}x{k}" for k in range(20)]
+        rows.append((i, " ".join(words)))
+    found = near_duplicate_groups(documents(rows), width=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_odd_bits_never_rule_out_a_pair_at_the_threshold():
     pick = np.random.default_rng(5)
     for shared, own in [(8, 1), (80, 10), (800, 100), (8_000, 1_000)]:
