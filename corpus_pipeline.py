@@ -25,7 +25,9 @@ from decadal.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any letter, and fill in missing languages."""
-    found = add_language(docs, learn_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    found = add_language(docs, learn_profiles(docs))
+    # without any known language to learn from, texts with letters are undetermined too
+    found = found.where((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"[\p{L}\p{M}]"))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

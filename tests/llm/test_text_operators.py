@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import known_language
 from decadal.llm import byte_bpe, fingerprints, html_text, near_duplicates, url_filter
 from decadal.llm.components import connected_components
 from decadal.llm.decontamination import mark_benchmark_passages
@@ -179,6 +180,12 @@ def test_language_of_held_out_texts(spark, documents):
     assert add_language(documents([(1, "text")]), nothing).first().lang_pred == "und"
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "Some words", None), (2, "12 - 3", None), (3, None, None), (4, "日本", None), (5, "", None)]
+    found = known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in found) == [(1, "und"), (4, "und")]
+
+
 def test_toxicity_of_held_out_texts(spark, documents):
     rows = [(i, prose(i, 30) + (f" nastyword{i % 9} vile" if i % 4 == 0 else "")) for i in range(200)]
     docs = documents([*rows, (900, None), (901, "")])
