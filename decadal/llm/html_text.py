@@ -1,11 +1,11 @@
 """Extract the main text of web pages by the density of text between tags.
 
 A page is read as a stream of parser events and cut into lines at block
-elements. Menus, footers, notices and the like are left out as they pass. Each
-remaining line has a text-to-tag ratio; the ratios are smoothed with a Gaussian
-and split by a threshold into content and the rest. The regions of the page
-(its article or main element, or a section) that hold content lines are the
-main text, and all their lines are kept, however short.
+elements. Menus, footers, notices and the like are left out as they pass. All
+lines in regions of the page (its article or main element, or a section) are
+main text, however short. Lines outside them are too, unless they are menus that
+nothing marks: lines of nothing but links, whose text-to-tag ratio, smoothed with
+a Gaussian, is low for the page.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ _SKIPPED = frozenset(
 _BLOCKS = frozenset(
     "address article blockquote body dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _REGIONS = frozenset("article main section".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that mark what surrounds an article.
@@ -45,13 +46,15 @@ THRESHOLD = 0.5
 
 
 class _Lines(HTMLParser):
-    """Collects ``(region, text, tags)`` for every line outside the skipped elements."""
+    """Collects ``(region, text, tags, links)`` for every line outside the skipped elements; ``links`` if all its text is linked."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str, int]] = []
+        self.lines: list[tuple[int, str, int, bool]] = []
         self._text: list[str] = []
         self._tags = 0
+        self._in_link = False
+        self._links = True
         self._skipping: tuple[str, int] | None = None
         self._open: list[tuple[str, int]] = []
         self._regions = 0
@@ -59,9 +62,10 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((self._open[-1][1] if self._open else 0, text, self._tags))
+            self.lines.append((self._open[-1][1] if self._open else 0, text, self._tags, self._links))
             self._tags = 0
         self._text = []
+        self._links = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._skipping:
@@ -74,10 +78,13 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in _BLOCKS:
             self._end_line()
+            # a linked title is no menu
+            self._links = tag not in _HEADINGS
         elif tag == "br":
             self._text.append(" ")
         if tag in _VOID:
             return
+        self._in_link |= tag == "a"
         outside = tag == "header" and not self._open
         if tag in _SKIPPED or outside or (tag not in ("html", "body", "article", "main") and self._marked(attrs)):
             self._skipping = (tag, 1)
@@ -102,6 +109,7 @@ class _Lines(HTMLParser):
                 self._skipping = (name, depth - 1) if depth > 1 else None
             return
         self._tags += 1
+        self._in_link &= tag != "a"
         if tag in _BLOCKS:
             self._end_line()
         names = [name for name, _ in self._open]
@@ -111,23 +119,22 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._skipping:
             self._text.append(data)
+            # separators between links don't count
+            self._links &= self._in_link or not any(map(str.isalnum, data))
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
 
-def content_regions(lines: list[tuple[int, str, int]]) -> set[int]:
-    """The regions that hold a line whose smoothed text-to-tag ratio is above the threshold.
-
-    The threshold is a share of the greatest ratio, so there always is one.
-    """
-    ratios = np.array([len(text) / max(1, tags) for _, text, tags in lines])
+def dense_lines(lines: list[tuple[int, str, int, bool]]) -> np.ndarray:
+    """Which lines have a smoothed text-to-tag ratio above a share of the page's median ratio."""
+    ratios = np.array([len(text) / max(1, tags) for _, text, tags, _ in lines])
     reach = np.arange(-2, 3)
     kernel = np.exp(-(reach**2) / (2 * SMOOTHING_LINES**2))
     weights = np.convolve(np.ones(len(ratios)), kernel)[2:-2]
     smooth = np.convolve(ratios, kernel)[2:-2] / weights
-    return {lines[i][0] for i in np.flatnonzero(smooth >= THRESHOLD * smooth.max())}
+    return smooth >= THRESHOLD * np.median(ratios)
 
 
 def main_text(html: str | None) -> str:
@@ -137,10 +144,11 @@ def main_text(html: str | None) -> str:
     page.close()
     if not page.lines:
         return ""
-    regions = content_regions(page.lines)
-    # an article or main element is preferred to loose text around it
-    regions = regions - {0} or regions
-    return "\n".join(text for region, text, _ in page.lines if region in regions)
+    has_regions = any(region for region, *_ in page.lines)
+    # beside an article or section, loose lines of nothing but links and little text are menus
+    return "\n".join(
+        text for (region, text, _, links), dense in zip(page.lines, dense_lines(page.lines)) if region or not has_regions or dense or not links
+    )
 
 
 def add_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

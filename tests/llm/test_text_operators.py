@@ -221,6 +221,21 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p> </p>") == ""
 
 
+def test_sections_of_unequal_length_and_loose_text_stay():
+    talk = [f"Line {i}." for i in range(8)]
+    page = f"""<p>A loose line.</p><section><p>{prose(1, 900)}</p><p>{prose(2, 90)}</p></section>
+    <section>{"".join(f"<p>{x}</p>" for x in talk)}</section>"""
+    assert html_text.main_text(page).split("\n") == ["A loose line.", prose(1, 900), prose(2, 90), *talk]
+
+
+def test_unmarked_menus_go_and_a_linked_title_stays():
+    menu = "".join(f'<div><a href="/{i}">Part {i}</a> | <a href="/x{i}">More</a></div>' for i in range(4))
+    text = [prose(i, 60) for i in range(9)]
+    page = f"""<h1><a href="/t">Title</a></h1><article>{"".join(f"<p>{x}</p>" for x in text)}</article><div>Written in May</div><p>{text[0]}</p><p>End</p><p>of</p>{menu}"""
+    found = html_text.main_text(page).split("\n")
+    assert found == ["Title", *text, "Written in May", text[0], "End", "of"]
+
+
 def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     urls = [
         ("http://a.example.com/en/1", "example.com/en/", "block"),
