@@ -11,6 +11,7 @@ a Gaussian, is low for the page.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -45,8 +46,38 @@ SMOOTHING_LINES = 1.0
 THRESHOLD = 0.5
 
 
+# Elements without a needed end tag: what a start tag ends, and the elements beyond which it ends nothing.
+_LISTS = frozenset("ul ol menu dl table td th article main section aside nav form blockquote".split())
+_TABLE = frozenset(["table"])
+_GROUPS = frozenset("tbody thead tfoot".split())
+_ENDS = (
+    {"li": (frozenset(["li"]), _LISTS)}
+    | dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), _LISTS))
+    | dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), _TABLE | {"tr"}))
+    | {"tr": (frozenset(["tr"]), _TABLE)}
+    | dict.fromkeys(_GROUPS, (_GROUPS | {"tr"}, _TABLE))
+)
+_PARAGRAPH = frozenset(["p"])
+_CELLS = frozenset("table td th caption button object template".split())
+_ENDS_PARAGRAPH = (_BLOCKS | {"nav", "aside", "footer", "form", "menu", "dialog"}) - _GROUPS - {"td", "th", "tr"}
+_ALL_BLOCKS = _BLOCKS | _ENDS_PARAGRAPH
+
+
+@dataclass(slots=True)
+class _Element:
+    """An open element; ``before`` is what had been read when a marked one began, to which its end goes back."""
+
+    tag: str
+    region: int
+    before: tuple[int, list[str], int, bool] | None = None
+
+
 class _Lines(HTMLParser):
-    """Collects ``(region, text, tags, links)`` for every line outside the skipped elements; ``links`` if all its text is linked."""
+    """Collects ``(region, text, tags, links)`` for every line outside the skipped elements; ``links`` if all its text is linked.
+
+    A marked element is read like any other and dropped at its end, unless it
+    turned out to be a wrapper around the page's article or main element.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -55,69 +86,99 @@ class _Lines(HTMLParser):
         self._tags = 0
         self._in_link = False
         self._links = True
-        self._skipping: tuple[str, int] | None = None
-        self._open: list[tuple[str, int]] = []
+        self._open: list[_Element] = []
+        # place of the open element that is never main text
+        self._skipping: int | None = None
         self._regions = 0
 
+    def _region(self) -> int:
+        return self._open[-1].region if self._open else 0
+
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((self._open[-1][1] if self._open else 0, text, self._tags, self._links))
+            self.lines.append((self._region(), text, self._tags, self._links))
             self._tags = 0
         self._text = []
         self._links = True
 
+    def _end_nearest(self, tags: frozenset[str], beyond: frozenset[str]) -> None:
+        """End the innermost open element of ``tags`` with all in it, but none around an element of ``beyond``."""
+        for i in range(len(self._open) - 1, -1, -1):
+            if self._open[i].tag in tags:
+                self._end_from(i)
+                return
+            if self._open[i].tag in beyond:
+                return
+
+    def _end_from(self, place: int) -> None:
+        before = next((element.before for element in self._open[place:] if element.before), None)
+        if before:
+            count, self._text, self._tags, self._links = before
+            del self.lines[count:]
+        if self._skipping is not None and self._skipping >= place:
+            self._skipping = None
+        del self._open[place:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._skipping:
-            name, depth = self._skipping
-            if tag == name:
-                self._skipping = (name, depth + 1)
-            elif tag == "body" and name in ("head", "title"):
-                self._skipping = None
-            return
-        self._tags += 1
-        if tag in _BLOCKS:
+        if tag in _ALL_BLOCKS and self._skipping is None:
             self._end_line()
-            # a linked title is no menu
-            self._links = tag not in _HEADINGS
-        elif tag == "br":
-            self._text.append(" ")
+        if tag == "body":
+            self._end_nearest(frozenset(["head"]), frozenset())
+        if tag in _ENDS:
+            self._end_nearest(*_ENDS[tag])
+        if tag in _ENDS_PARAGRAPH:
+            self._end_nearest(_PARAGRAPH, _CELLS)
         if tag in _VOID:
+            self._tags += self._skipping is None
+            if tag == "br" and self._skipping is None:
+                self._text.append(" ")
             return
-        self._in_link |= tag == "a"
-        outside = tag == "header" and not self._open
-        if tag in _SKIPPED or outside or (tag not in ("html", "body", "article", "main") and self._marked(attrs)):
-            self._skipping = (tag, 1)
-        elif tag in _REGIONS:
-            if not self._open:
+        element = _Element(tag, self._region())
+        if self._skipping is None:
+            self._tags += 1
+            # a linked title is no menu
+            self._links &= tag not in _HEADINGS
+            self._in_link |= tag == "a"
+            marked = self._marked(tag, attrs)
+            if tag in _SKIPPED or (tag == "header" and not element.region):
+                self._skipping = len(self._open)
+            elif tag in ("article", "main"):
+                if not marked and not any(outer.tag in ("article", "main") for outer in self._open):
+                    for outer in self._open:
+                        outer.before = None
+            elif marked and tag not in ("html", "body"):
+                element.before = (len(self.lines), self._text.copy(), self._tags - 1, self._links)
+            if tag in _REGIONS and not element.region:
                 self._regions += 1
-            self._open.append((tag, self._regions))
+                element.region = self._regions
+        self._open.append(element)
 
     @staticmethod
-    def _marked(attrs: list[tuple[str, str | None]]) -> bool:
+    def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         return any(
-            (name in ("class", "id", "role") and not _MARKS.isdisjoint(_WORDS.findall((value or "").lower())))
+            (name in ("class", "id", "role") and tag not in _HEADINGS and not _MARKS.isdisjoint(_WORDS.findall((value or "").lower())))
             or name == "hidden"
             or (name == "aria-hidden" and value == "true")
             for name, value in attrs
         )
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipping:
-            name, depth = self._skipping
-            if tag == name:
-                self._skipping = (name, depth - 1) if depth > 1 else None
-            return
-        self._tags += 1
-        self._in_link &= tag != "a"
-        if tag in _BLOCKS:
-            self._end_line()
-        names = [name for name, _ in self._open]
-        if tag in names:
-            del self._open[len(names) - 1 - names[::-1].index(tag) :]
+        if self._skipping is None:
+            self._tags += 1
+            self._in_link &= tag != "a"
+            if tag in _ALL_BLOCKS:
+                self._end_line()
+        if tag == "li":
+            beyond = _LISTS
+        elif tag in _GROUPS or tag in ("table", "tr", "td", "th"):
+            beyond = _TABLE
+        else:
+            beyond = _CELLS if tag in _ALL_BLOCKS else _ALL_BLOCKS
+        self._end_nearest(frozenset([tag]), beyond)
 
     def handle_data(self, data: str) -> None:
-        if not self._skipping:
+        if self._skipping is None:
             self._text.append(data)
             # separators between links don't count
             self._links &= self._in_link or not any(map(str.isalnum, data))
@@ -125,6 +186,7 @@ class _Lines(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        self._end_from(0)
 
 
 def dense_lines(lines: list[tuple[int, str, int, bool]]) -> np.ndarray:

@@ -236,6 +236,23 @@ def test_unmarked_menus_go_and_a_linked_title_stays():
     assert found == ["Title", *text, "Written in May", text[0], "End", "of"]
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<article><p class="notice">Buy<p>One</p><p>Two</p></article>', "One\nTwo"),
+        ('<article><ul><li class="share">Send<li>One</ul><p>Two</p></article>', "One\nTwo"),
+        ('<article><div><p class="notice">Buy</div>One</article><p>Two', "One\nTwo"),
+        ('<table><tr><td class="ad">Buy<td>One<tr class="promo"><td>Buy</table><p>Two', "One\nTwo"),
+        ('<div class="page with-sidebar"><h1>One</h1><article><p>Two</p></article><div class="sidebar">More</div></div>', "One\nTwo"),
+        ('<article><h2 id="share-of-votes">One</h2><p>Two <span class="ad">Buy</span></p></article>', "One\nTwo"),
+        ('<main><p>One<p>Two</p><div id="comments"><article>Nice</article></div></main>', "One\nTwo"),
+        ('<article>One<p>Two</article><div id="comments"><article class="comment">Nice</article></div>', "One\nTwo"),
+    ],
+)
+def test_only_marked_elements_are_left_out(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     urls = [
         ("http://a.example.com/en/1", "example.com/en/", "block"),
