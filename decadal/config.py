@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +40,19 @@ def output_dir(spark: SparkSession, base_dir: str, name: str) -> str:
     """Where a job on the tables in ``base_dir`` writes unless told otherwise; every source has its own place."""
     source = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/decadal/{name}/{source}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through its own file system; only for folders that the caller has just made."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared folder for tables that only one run needs; it is deleted at the end."""
+    path = f"{shared_dir(spark)}/decadal/scratch/{name}-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        delete_folder(spark, path)
