@@ -11,20 +11,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decadal.config import output_dir
 from decadal.llm.byte_bpe import read_ranks, token_digests
 from decadal.llm.decontamination import mark_benchmark_passages
+from decadal.llm.fill_in_middle import add_fill_in_middle, original_text
 from decadal.llm.fingerprints import neighbour_fingerprints
 from decadal.llm.html_text import add_main_text
 from decadal.llm.language_id import add_language, held_out, learn_profiles
 from decadal.llm.line_dedup import drop_repeated_lines
 from decadal.llm.near_duplicates import near_duplicate_groups
+from decadal.llm.ranked_search import best_documents
 from decadal.llm.sharding import shard_rows
+from decadal.llm.token_shards import read_documents, write_token_shards
 from decadal.llm.toxicity import add_toxicity, learn_examples
 from decadal.llm.url_filter import judge_urls
 from decadal.sources.tables import read_table
 
 # Rank file of the multilingual vocabulary in the folder of tokenizers.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Tokenizer that stored ids are made with.
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def tokenizer_ranks(folder: str | None = None) -> bytes:
@@ -99,3 +105,31 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicate_groups(read_table(spark, base_dir, "documents"), width=4)
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def gap_filling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the new text and of the one rebuilt from it."""
+    made = add_fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    rebuilt = original_text(F.col("fim_text"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(rebuilt.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Store all documents as shards of token ids, and read back where each document lies in them."""
+    path = f"{out_dir or output_dir(spark, base_dir, 'corpus')}/token_shards"
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), "rb") as file:
+        write_token_shards(read_table(spark, base_dir, "documents"), path, file.read())
+    return read_documents(spark, path)
