@@ -1,31 +1,34 @@
 """Ingest jobs: raw archive lines to typed, period-partitioned tables.
 
-Each job parses the lines once per output, quarantines lines that cannot be
-records (with archive, member, line number and reason), resolves repeated
-deliveries of a record (longest line, then latest line number), writes the
-typed table partitioned by ``period`` (replacing an earlier run) and returns
-the table as written.
+Each job reads the raw lines once. Area and record number decide which line
+stands for a record (the longest, then the one with the highest line number) and
+which lines cannot be records; these go to quarantine with archive, member, line
+number and reason. Only the lines that are left are cut into all their fields.
+The typed table is written partitioned by ``period``, replacing an earlier run,
+and returned as written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decadal.config import output_dir
+from decadal.config import output_dir, scratch_folder
 from decadal.functions.columns import member_period
 from decadal.plans.reference_sql import int_sql, lines_cte_sql
 from decadal.sinks.reports import write_table
 from decadal.sources.geography import GEO_COLUMNS, GEO_FIELDS, GEO_RECORD_LENGTH, geo_layouts
 from decadal.sources.layouts import Layout, check_record_width, load_layouts
-from decadal.sources.raw_lines import LINE_COLUMNS, best_lines, parse_lines, quarantine_reason
+from decadal.sources.raw_lines import LINE_COLUMNS, parse_lines, resolved_lines
 from decadal.sources.segments import KEY_FIELDS, is_count, segment_member_pattern
 from decadal.sources.tables import read_table
 
 SEGMENT3_COLUMNS = ["period", *KEY_FIELDS, *[f"p005{i:04d}" for i in range(1, 11)]]
 QUARANTINE_COLUMNS = [*LINE_COLUMNS, "period", "reason"]
+RESOLVED_SCHEMA = "archive string, member string, line_no long, line string, reason string, period int"
 
 
 def ingest_lines(
@@ -35,23 +38,37 @@ def ingest_lines(
     types: Mapping[str, str],
     table_path: str,
     quarantine_path: str,
-    check_field_count: bool,
+    delivery: str | None = None,
 ) -> DataFrame:
-    """Parse, quarantine, resolve and write ``lines``; return the written table.
+    """Resolve, quarantine, cut and write ``lines``; return the written table.
 
-    The quarantine pass cuts only the record number (and counts separators),
-    so the full parse runs once, for the records.
+    ``delivery`` names a column that orders deliveries of the same record.
     """
     spark = lines.sparkSession
-    fields = [c for c in columns if c != "period"]
-    keys = parse_lines(lines, layouts, ["logrecno"])
-    keys = keys.withColumn("reason", quarantine_reason(keys, check_field_count))
-    write_table(keys.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_path, None)
-    parsed = parse_lines(lines, layouts, fields, types)
-    parsed = parsed.withColumn("reason", quarantine_reason(parsed, check_field_count))
-    records = best_lines(parsed.where(F.col("reason").isNull())).select(*columns)
+    with scratch_folder(spark, "lines") as staged:
+        write_table(resolved_lines(lines, layouts, delivery), staged, None)
+        records, _ = _write_resolved(spark.read.parquet(staged), layouts, columns, types, table_path, quarantine_path)
+    return records
+
+
+def _write_resolved(
+    resolved: DataFrame,
+    layouts: Mapping[int, Layout],
+    columns: Sequence[str],
+    types: Mapping[str, str],
+    table_path: str,
+    quarantine_path: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Write records and bad lines; return both as stored, also where there are none."""
+    bad = resolved.where(F.col("reason").isNotNull())
+    bad = bad.select(*[c for c in resolved.columns if c not in QUARANTINE_COLUMNS], *QUARANTINE_COLUMNS)
+    write_table(bad, quarantine_path, None)
+    fields = list(dict.fromkeys([*(c for c in columns if c != "period"), "logrecno"]))
+    records = parse_lines(resolved.where(F.col("reason").isNull()), layouts, fields, types)
+    records = records.select(*columns)
     write_table(records, table_path, "period")
-    return spark.read.parquet(table_path).select(*columns)
+    read = resolved.sparkSession.read
+    return tuple(read.schema(rows.schema).parquet(path).select(*rows.columns) for rows, path in ((records, table_path), (bad, quarantine_path)))
 
 
 def _out(spark: SparkSession, base_dir: str, name: str, out_dir: str | None) -> tuple[str, str]:
@@ -65,7 +82,7 @@ def ingest_fixed_width_geo(spark: SparkSession, base_dir: str, out_dir: str | No
     for lay in lays.values():
         check_record_width(lay, GEO_RECORD_LENGTH)
     table, quarantine = _out(spark, base_dir, "geography_fixed_width", out_dir)
-    return ingest_lines(read_table(spark, base_dir, "geo_lines"), lays, GEO_COLUMNS, GEO_FIELDS, table, quarantine, False)
+    return ingest_lines(read_table(spark, base_dir, "geo_lines"), lays, GEO_COLUMNS, GEO_FIELDS, table, quarantine)
 
 
 def ingest_pipe_geo(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +90,7 @@ def ingest_pipe_geo(spark: SparkSession, base_dir: str, out_dir: str | None = No
     lays = {p: lay for p, lay in geo_layouts(read_table(spark, base_dir, "record_layouts")).items() if lay.separator == "|"}
     lines = read_table(spark, base_dir, "geo_lines").where(F.col("member").endswith("geo2020.pl"))
     table, quarantine = _out(spark, base_dir, "geography_pipe", out_dir)
-    return ingest_lines(lines, lays, GEO_COLUMNS, GEO_FIELDS, table, quarantine, True)
+    return ingest_lines(lines, lays, GEO_COLUMNS, GEO_FIELDS, table, quarantine)
 
 
 def ingest_segment3_2020(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +99,7 @@ def ingest_segment3_2020(spark: SparkSession, base_dir: str, out_dir: str | None
     lines = read_table(spark, base_dir, "segment_lines").where(F.col("member").endswith("000032020.pl"))
     table, quarantine = _out(spark, base_dir, "segment3", out_dir)
     types = {c: "bigint" for c in SEGMENT3_COLUMNS if is_count(c)}
-    return ingest_lines(lines, lays, SEGMENT3_COLUMNS, types, table, quarantine, True)
+    return ingest_lines(lines, lays, SEGMENT3_COLUMNS, types, table, quarantine)
 
 
 def _field_type(name: str) -> str:
@@ -94,47 +111,29 @@ def _field_type(name: str) -> str:
 def ingest_all_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every raw segment and geography member of all periods with its own layout.
 
-    One typed table per layout (``geo_<period>``, ``seg2_<period>``,
-    ``seg3_<period>``), each with all of its layout's fields, plus a quarantine
-    table per layout. Lines of members that no layout fits are quarantined as
-    ``unrecognised``. Returns an inventory: per layout, the records written and
-    the lines quarantined, read back from the written tables.
+    One typed table per layout (``geo_<period>``, ``seg1_<period>`` and so on),
+    each with all of its layout's fields, plus a quarantine table per layout.
+    Lines of members that no layout fits are quarantined as ``unrecognised``.
+    Returns an inventory: per layout, the records written and the lines
+    quarantined, read back from the written tables. A segment's lines are
+    resolved for all periods at once and then cut period by period.
     """
     layouts = load_layouts(read_table(spark, base_dir, "record_layouts"))
     geo_lines = read_table(spark, base_dir, "geo_lines")
     seg_lines = read_table(spark, base_dir, "segment_lines")
-    parts = []
-    for lid, lay in sorted(layouts.items()):
-        if lay.segment == 0:
-            lines = geo_lines
-        elif lay.segment in (2, 3):
-            lines = seg_lines.where(F.col("member").rlike(segment_member_pattern(lay.segment)))
-        else:
-            continue  # segment 1 arrives already typed
-        if lay.separator is None:
-            check_record_width(lay, GEO_RECORD_LENGTH)
-        columns = ["period", *dict.fromkeys(lay.names)]
-        types = {c: _field_type(c) for c in columns}
-        table, quarantine = _out(spark, base_dir, f"all_files/{lid}", out_dir)
-        written = ingest_lines(lines, {lay.period: lay}, columns, types, table, quarantine, lay.separator is not None)
-        bad = spark.read.parquet(quarantine)
-        tagged = written.select(F.lit(1).alias("ok")).unionByName(bad.select(F.lit(0).alias("ok")))
-        parts.append(
-            tagged.agg(
-                F.lit(lid).alias("layout_id"),
-                F.lit(lay.period).alias("period"),
-                F.lit(lay.segment).alias("segment"),
-                F.lit(len(columns) - 1).alias("fields"),
-                F.count(F.when(F.col("ok") == 1, 1)).alias("records"),
-                F.count(F.when(F.col("ok") == 0, 1)).alias("quarantined"),
-                F.lit(table).alias("path"),
-            )
-        )
-    fitting = F.lit(False)
-    for lay in layouts.values():
-        own = F.lit("geography") if lay.segment == 0 else F.lit("segments")
-        named = F.lit(True) if lay.segment == 0 else F.col("member").rlike(segment_member_pattern(lay.segment))
-        fitting = fitting | ((F.col("kind") == own) & (F.col("period") == lay.period) & named)
+    parts, fitting = [], F.lit(False)
+    for segment in sorted({lay.segment for lay in layouts.values()}):
+        own = {lay.period: lay for lay in layouts.values() if lay.segment == segment}
+        lines, named = geo_lines, F.col("kind") == "geography"
+        if segment:
+            pattern = F.col("member").rlike(segment_member_pattern(segment, national=True))
+            lines, named = seg_lines.where(pattern), (F.col("kind") == "segments") & pattern
+        fitting = fitting | (named & F.col("period").isin(list(own)))
+        with scratch_folder(spark, "lines") as staged:
+            write_table(resolved_lines(lines, own), staged, "period")
+            for lay in own.values():
+                resolved = spark.read.schema(RESOLVED_SCHEMA).parquet(staged).where(F.col("period") == lay.period)
+                parts.append(_convert(resolved, lay, *_out(spark, base_dir, f"all_files/{lay.layout_id}", out_dir)))
     every = geo_lines.select(*LINE_COLUMNS, F.lit("geography").alias("kind")).unionByName(
         seg_lines.select(*LINE_COLUMNS, F.lit("segments").alias("kind"))
     )
@@ -152,10 +151,26 @@ def ingest_all_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
             F.lit(quarantine).alias("path"),
         )
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _convert(resolved: DataFrame, layout: Layout, table: str, quarantine: str) -> DataFrame:
+    """Write one layout's records and bad lines; return its row of the inventory."""
+    if layout.separator is None:
+        check_record_width(layout, GEO_RECORD_LENGTH)
+    columns = ["period", *dict.fromkeys(layout.names)]
+    types = {c: _field_type(c) for c in columns}
+    written, bad = _write_resolved(resolved, {layout.period: layout}, columns, types, table, quarantine)
+    tagged = written.select(F.lit(1).alias("ok")).unionByName(bad.select(F.lit(0).alias("ok")))
+    return tagged.agg(
+        F.lit(layout.layout_id).alias("layout_id"),
+        F.lit(layout.period).alias("period"),
+        F.lit(layout.segment).alias("segment"),
+        F.lit(len(columns) - 1).alias("fields"),
+        F.count(F.when(F.col("ok") == 1, 1)).alias("records"),
+        F.count(F.when(F.col("ok") == 0, 1)).alias("quarantined"),
+        F.lit(table).alias("path"),
+    )
 
 
 def ingest_sql(table: str, segment: int, columns: Sequence[str], types: Mapping[str, str], where: str) -> str:

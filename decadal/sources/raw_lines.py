@@ -91,10 +91,11 @@ def parse_lines(
     layouts: Mapping[int, Layout],
     fields: Sequence[str],
     types: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cut ``lines`` of the layouts' periods into ``fields``.
 
-    Returns the line columns, ``period``, ``field_count`` (delimited lines;
+    Returns the columns to ``keep``, the line columns, ``period``, ``field_count`` (delimited lines;
     null for fixed width), ``layout_fields``, ``lrn`` (the record number), and
     one column per field, typed by ``types`` (``bigint`` and ``double`` values
     that do not parse are null; the default is trimmed text). ``fields`` must
@@ -109,7 +110,7 @@ def parse_lines(
         cond = F.col("period") == period
         n = F.lit(len(lay.names))
         nfields = F.when(cond, n) if nfields is None else nfields.when(cond, n)
-    cols = [F.col(c) for c in LINE_COLUMNS] + [
+    cols = [F.col(c) for c in [*keep, *LINE_COLUMNS]] + [
         F.col("period"),
         _field_count(layouts).alias("field_count"),
         nfields.alias("layout_fields"),
@@ -145,6 +146,24 @@ def best_lines(parsed: DataFrame, length: Column | None = None) -> DataFrame:
     return parsed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def resolved_lines(lines: DataFrame, layouts: Mapping[int, Layout], delivery: str | None = None) -> DataFrame:
+    """Raw lines with one for each record, and every line that can't be a record with its ``reason``.
+
+    Only area and record number are cut, so what is shuffled is the line as it
+    is. ``delivery`` names a column that tells later deliveries by higher values:
+    the latest wins, and within it the longest line, then the last one.
+    """
+    keep = [delivery] if delivery else []
+    keyed = parse_lines(lines, layouts, ["stusab", "logrecno"], keep=keep)
+    keyed = keyed.withColumn("reason", quarantine_reason(keyed, True))
+    # a line without a record number is a group of its own, so that many of them never meet in one task
+    place = [F.when(F.col("reason").isNotNull(), F.col(c)) for c in [*keep, "archive", "member", "line_no"]]
+    order = [*(F.col(c).desc() for c in keep), F.length("line").desc(), F.col("line_no").desc()]
+    w = Window.partitionBy("period", "stusab", "lrn", *place).orderBy(*order)
+    best = keyed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return best.select(*keep, *LINE_COLUMNS, "period", "reason")
+
+
 def summary_lines(parsed: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each ``(period, stusab)``'s summary record: its lowest record number's best line.
 

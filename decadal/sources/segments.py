@@ -18,9 +18,9 @@ from decadal.sources.raw_lines import parse_lines
 KEY_FIELDS = ("fileid", "stusab", "chariter", "cifsn", "logrecno")
 
 
-def segment_member_pattern(segment: int) -> str:
-    """Regular expression for the member names of ``segment``."""
-    return rf"0000{segment}([0-9]{{4}})?\.u?pl$"
+def segment_member_pattern(segment: int, national: bool = False) -> str:
+    """Regular expression for the member names of ``segment``, with those of the ``national`` files or without."""
+    return rf"0000{segment}([0-9]{{4}})?\.{'[un]' if national else 'u'}?pl$"
 
 
 def segment_layouts(layouts: DataFrame, segment: int, periods: Sequence[int] | None = None) -> dict[int, Layout]:

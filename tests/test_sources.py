@@ -68,12 +68,12 @@ def test_ingest_quarantines_bad_lines(spark, tmp_path):
     lays = {lay.period: lay for lay in load_layouts(_layouts(spark)).values()}
     cols = ["period", "stusab", "logrecno", "name", "pop100"]
     table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
-    out = ingest_lines(_lines(spark), lays, cols, {"pop100": "bigint"}, table, quarantine, True)
+    out = ingest_lines(_lines(spark), lays, cols, {"pop100": "bigint"}, table, quarantine)
     assert sorted((r["period"], r["logrecno"]) for r in out.collect()) == [
         (2010, "0000001"), (2010, "0000002"), (2020, "0000001"), (2020, "0000002")
     ]
     reasons = sorted(r["reason"] for r in spark.read.parquet(quarantine).collect())
     assert reasons == ["blank line", "more fields than the layout", "no integer LOGRECNO"]
     # a second run replaces the first
-    again = ingest_lines(_lines(spark), lays, cols, {"pop100": "bigint"}, table, quarantine, True)
+    again = ingest_lines(_lines(spark), lays, cols, {"pop100": "bigint"}, table, quarantine)
     assert again.count() == 4
