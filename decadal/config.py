@@ -42,10 +42,15 @@ def output_dir(spark: SparkSession, base_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/decadal/{name}/{source}"
 
 
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder through its own file system; only for folders that the caller has just made."""
+def _file_system(spark: SparkSession, path: str):
+    """A path and the file system it lies in."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
 
 
 @contextmanager
@@ -55,4 +60,5 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        delete_folder(spark, path)
+        files, target = _file_system(spark, path)
+        files.delete(target, True)

@@ -25,7 +25,8 @@ def report_exports(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     periods = [row.period for row in report.select("period").distinct().orderBy("period").collect()]
     named = export_named_csv(spark, report, folder, "area_counts")
     write_json(report, f"{folder}/json")
-    write_csv_in_turn([report.where(F.col("period").eqNullSafe(p)) for p in periods], f"{folder}/csv_append")
+    parts = [report.where(F.col("period").eqNullSafe(p)) for p in periods]
+    write_csv_in_turn(spark, parts, f"{folder}/csv_append", report.schema)
     read_back = {
         "csv": read_csv(spark, named, report.schema),
         "json": spark.read.schema(report.schema).json(f"{folder}/json"),

@@ -65,11 +65,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).csv(path, header=True, **CSV_READ)
 
 
-def write_csv_in_turn(parts: Iterable[DataFrame], path: str) -> None:
+def write_csv_in_turn(spark: SparkSession, parts: Iterable[DataFrame], path: str, schema: StructType) -> None:
     """Write a CSV report part by part below one header, replacing what was at ``path``.
 
-    Each part becomes one file, so this is only for report-sized parts.
+    A report without any part has the header alone. Each part becomes one
+    file, so this is only for report-sized parts.
     """
+    parts = list(parts) or [spark.createDataFrame([], schema)]
     for i, part in enumerate(parts):
         part.coalesce(1).write.mode("append" if i else "overwrite").csv(path, header=not i, **CSV_TEXT)
 

@@ -69,3 +69,29 @@ def test_lines_of_unknown_members_are_quarantined(spark, sf_dir, tmp_path):
     lost = {r.layout_id: r for r in rows}["unrecognised"]
     assert lost.quarantined == 1
     assert spark.read.parquet(lost.path).first().member == "notes.txt"
+
+
+def test_streams_start_anew_when_a_later_file_was_replaced(spark, tmp_path):
+    first, second = tmp_path / "one", tmp_path / "two"
+    for folder, totals in ((first, {(2000, "AA"): 10}), (second, {(2000, "BB"): 5})):
+        _write_segment1(spark, folder, totals)
+    stream = tmp_path / "in" / "pl_segment1.parquet"
+    stream.mkdir(parents=True)
+
+    def deliver(source, name):
+        part = next((source / "pl_segment1.parquet").glob("part-*"))
+        (stream / name).write_bytes(part.read_bytes())
+
+    def total():
+        return stream_questions.running_period_totals_stream(spark, str(tmp_path / "in")).first().pop2000
+
+    deliver(first, "a.parquet")
+    assert total() == 10
+    deliver(second, "b.parquet")
+    assert total() == 15
+    _write_segment1(spark, second, {(2000, "BB"): 7})
+    deliver(second, "b.parquet")
+    assert total() == 17 and total() == 17
+    _write_segment1(spark, second, {(2000, "CC"): 1})
+    deliver(second, "b.parquet")
+    assert total() == 11

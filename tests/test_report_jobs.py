@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from oracle import rows_equal
+from pyspark.sql import functions as F
 
 from decadal.plans import panel_questions, report_runs, rollup_questions
+from decadal.plans.export_questions import report_exports
 from decadal.plans.forecast_questions import forecast_report_files
 from decadal.sinks import reports
 
@@ -53,7 +55,7 @@ def test_exports_give_back_awkward_texts(spark, tmp_path):
     for _ in range(2):
         named = reports.export_named_csv(spark, table, str(tmp_path), "counts")
         reports.write_json(table, str(tmp_path / "json"))
-        reports.write_csv_in_turn([table.where(f"period = {p}") for p in (0, 1)], str(tmp_path / "turns"))
+        reports.write_csv_in_turn(spark, [table.where(f"period = {p}") for p in (0, 1)], str(tmp_path / "turns"), table.schema)
     for found in (
         reports.read_csv(spark, named, table.schema),
         spark.read.schema(table.schema).json(str(tmp_path / "json")),
@@ -62,3 +64,19 @@ def test_exports_give_back_awkward_texts(spark, tmp_path):
         assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
     headers = [open(part, encoding="utf-8").read().count("period,label,value") for part in _parts(tmp_path / "turns")]
     assert sorted(headers) == [0, 1]
+
+
+def test_a_report_without_parts_replaces_the_one_before(spark, tmp_path):
+    table = spark.createDataFrame([(1, "old")], "period int, label string")
+    path = str(tmp_path / "turns")
+    reports.write_csv_in_turn(spark, [table], path, table.schema)
+    assert reports.read_csv_in_turn(spark, path, table.schema).count() == 1
+    reports.write_csv_in_turn(spark, [], path, table.schema)
+    assert reports.read_csv_in_turn(spark, path, table.schema).count() == 0
+    assert [open(part, encoding="utf-8").read() for part in _parts(path)] == ["period,label\n"]
+
+
+def test_exports_of_an_empty_table_are_empty(spark, tiny_dir, tmp_path):
+    for name in ("pl_segment1", "area_codes", "measure_labels"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").where(F.lit(name != "pl_segment1")).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert report_exports(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
