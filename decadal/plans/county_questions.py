@@ -24,9 +24,15 @@ TOTAL = "p0020001"
 GROUPS = ("p0020002", *(f"p002{i:04d}" for i in range(5, 11)))
 
 
-def _headers(spark: SparkSession, base_dir: str, table: str, fields: Sequence[str]) -> DataFrame:
-    """One header per record of ``table``, without the lines that an ingest would quarantine."""
-    parsed = parse_geography(read_table(spark, base_dir, table), read_table(spark, base_dir, "record_layouts"), fields)
+def headers(spark: SparkSession, base_dir: str, table: str, fields: Sequence[str], national: bool = False) -> DataFrame:
+    """One header per record of ``table``, without the lines that an ingest would quarantine.
+
+    Members that only the ``national`` file has are left out unless asked for.
+    """
+    lines = read_table(spark, base_dir, table)
+    if not national:
+        lines = lines.where(~F.col("member").endswith(".npl"))
+    parsed = parse_geography(lines, read_table(spark, base_dir, "record_layouts"), fields)
     return best_lines(parsed.where(quarantine_reason(parsed, True).isNull()))
 
 
@@ -35,8 +41,8 @@ def county_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A county keeps its code for good but may change its name; the latest one is shown.
     """
-    headers = _headers(spark, base_dir, "header_lines", ["sumlev", "county", "name", "pop100"])
-    counties = headers.where((F.col("sumlev") == COUNTY_LEVEL) & F.col("county").isNotNull())
+    records = headers(spark, base_dir, "header_lines", ["sumlev", "county", "name", "pop100"])
+    counties = records.where((F.col("sumlev") == COUNTY_LEVEL) & F.col("county").isNotNull())
     sums = counties.groupBy("stusab", "county").agg(
         F.max_by("name", F.struct("period", -F.col("lrn"))).alias("name"),
         *[F.sum(F.when(F.col("period") == p, F.col("pop100"))).alias(f"pop{p}") for p in PERIODS],
@@ -55,7 +61,7 @@ def tract_segregation(spark: SparkSession, base_dir: str) -> DataFrame:
     folder and read twice; the totals have one row per period, area and group.
     """
     shared_dir(spark)
-    tracts = _headers(spark, base_dir, "geo_lines", ["sumlev"]).where(F.col("sumlev") == TRACT_LEVEL)
+    tracts = headers(spark, base_dir, "geo_lines", ["sumlev"]).where(F.col("sumlev") == TRACT_LEVEL)
     counts = latest_records(read_table(spark, base_dir, "pl_segment1"), [TOTAL, *GROUPS])
     counts = counts.join(tracts.select("period", "stusab", "lrn"), ["period", "stusab", "lrn"])
     long = counts.unpivot(["period", "stusab", TOTAL], list(GROUPS), "item_code", "members")

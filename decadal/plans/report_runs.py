@@ -11,6 +11,7 @@ report folder, replaced on every run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,14 @@ def population_answers(spark: SparkSession, base_dir: str) -> dict[str, DataFram
     shared_dir(spark)
     pl = read_table(spark, base_dir, "pl_segment1")
     summary = summary_records(pl, ["p0010001", *CATEGORY_MEASURES]).checkpoint()
+    return answers_from(summary, read_table(spark, base_dir, "area_codes"), read_table(spark, base_dir, "measure_labels"))
+
+
+def answers_from(summary: DataFrame, areas: DataFrame, labels: DataFrame) -> dict[str, DataFrame]:
+    """The answers, by report name, from stored summary records: ``period, stusab`` and the counts."""
     values = summary.select("period", "stusab", F.col("p0010001").alias("value"))
     panel = complete_panel(values)
-    areas = read_table(spark, base_dir, "area_codes")
-    labels = read_table(spark, base_dir, "measure_labels")
-    zones = zone_table(values, areas, zone_rule_table(spark))
+    zones = zone_table(values, areas, zone_rule_table(summary.sparkSession))
     zone_growth = growth.ranked(
         with_decade_growth(zones), F.col("pop2010_2020").desc_nulls_last(), F.col("zone").asc()
     )
@@ -71,17 +75,18 @@ REPORT_ORDER: dict[str, Callable[[DataFrame], list]] = {
 }
 
 
-def population_questions_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every answer as a report folder; return ``question, path, rows`` per report."""
-    root = out_dir or output_dir(spark, base_dir, "population_questions")
+def write_answers(answers: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write every answer as a report folder below ``root``; return ``question, path, rows`` per report."""
     inventory = []
-    for name, df in population_answers(spark, base_dir).items():
+    for name, df in answers.items():
         path = f"{root}/{name}"
         order = REPORT_ORDER.get(name, lambda d: ["rank"] if "rank" in d.columns else d.columns[:1])(df)
         write_report(df.orderBy(*order), path)
-        back = spark.read.csv(path, header=True)
+        back = df.sparkSession.read.csv(path, header=True)
         inventory.append(back.agg(F.lit(name).alias("question"), F.lit(path).alias("path"), F.count("*").alias("rows")))
-    out = inventory[0]
-    for part in inventory[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, inventory)
+
+
+def population_questions_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every answer as a report folder; return ``question, path, rows`` per report."""
+    return write_answers(population_answers(spark, base_dir), out_dir or output_dir(spark, base_dir, "population_questions"))

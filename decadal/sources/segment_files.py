@@ -1,6 +1,7 @@
-"""Read converted segment-1 files: one headed CSV per area and period.
+"""Write and read converted segment-1 files: one headed CSV per area and period.
 
-Converted files are laid out as ``.../datasets/<period>/<stusab>00001.csv``.
+Converted files are laid out as ``.../datasets/<period>/<stusab>00001.csv``, or as
+``write_segment1_files`` stores them, in a folder for each period and area.
 All of them are read in one scan; the period and the file name come from each
 row's file path (``_metadata``), and the file's modification time stands for
 the load time. The scan is split across tasks like any CSV scan, so the number
@@ -26,6 +27,16 @@ def segment1_schema(measures: Sequence[str] = SEGMENT1_MEASURES) -> str:
     return ", ".join([*(f"{k} string" for k in KEY_FIELDS), *(f"{m} bigint" for m in measures)])
 
 
+def write_segment1_files(records: DataFrame, root: str, measures: Sequence[str] = SEGMENT1_MEASURES) -> None:
+    """Write records as headed CSV files below ``<root>/datasets``, replacing what was there.
+
+    Rows are gathered by period and area, and a large area is spread over
+    several files, so there are neither many small files nor one huge one.
+    """
+    rows = records.select("period", F.col("stusab").alias("area"), *KEY_FIELDS, *measures).hint("rebalance", "period", "area")
+    rows.write.mode("overwrite").partitionBy("period", "area").csv(f"{root}/datasets", header=True)
+
+
 def read_segment1_files(
     spark: SparkSession,
     root: str,
@@ -48,8 +59,8 @@ def read_segment1_files(
     )
     path = F.col("_metadata.file_path")
     return rows.select(
-        F.regexp_extract(path, r"(datasets/[0-9]{4}/[^/]+)$", 1).alias("source_file"),
-        F.regexp_extract(path, r"datasets/([0-9]{4})/", 1).try_cast("int").alias("period"),
+        F.regexp_extract(path, r"(datasets/(period=)?[0-9]{4}/.+)$", 1).alias("source_file"),
+        F.regexp_extract(path, r"datasets/(?:period=)?([0-9]{4})/", 1).try_cast("int").alias("period"),
         *KEY_FIELDS,
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
         *measures,
