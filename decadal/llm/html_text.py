@@ -1,18 +1,29 @@
 """Extract the main text of web pages by the density of text between tags.
 
 A page is read as a stream of parser events and cut into lines at block
-elements. Menus, footers, notices and the like are left out as they pass. All
-lines in regions of the page (its article or main element, or a section) are
-main text, however short. Lines outside them are too, unless they are menus that
-nothing marks: lines of nothing but links, whose text-to-tag ratio, smoothed with
-a Gaussian, is low for the page.
+elements. For each line the ratio of text to tags is taken and smoothed over its
+neighbours with a Gaussian; lines that reach a share of what is usual for the
+page's text are dense. Density decides wherever the page itself doesn't say what
+an element is:
+
+* Elements that are never main text (menus, forms, footers) go, and so do elements
+  that are named for what surrounds an article, like ``comments`` or ``share-buttons``.
+* A name that merely holds such a word, like ``has-comments`` or ``share-price``, is a
+  hint. The element goes only if it is mostly links, or lies outside the page's
+  regions (article, main, section) and has no dense line.
+* Lines of nothing but links go unless they are dense or lie in a region, so that
+  menus go on pages that mark neither menus nor articles.
+
+All other lines are main text, however short.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +49,16 @@ _MARKS = frozenset(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside these without changing what the element is.
+_PARTS = frozenset(
+    "area bar block blocks body box button buttons card cards column container content group icons inner item items left link links list panel "
+    "post posts right row section slot stories story text thread top bottom unit wrap wrapper form site page main the".split()
+)
 _WORDS = regex.compile(r"[A-Za-z]+")
-# A tag that breaks off at the end of a truncated page.
-_BROKEN_TAG = regex.compile(r"<[A-Za-z/!?][^<>]*\Z")
+# Where a tag begins.
+_TAG = regex.compile(r"<[A-Za-z/!?]")
+# Open elements beyond this depth are read as if they were not nested.
+MAX_DEPTH = 512
 
 SMOOTHING_LINES = 1.0
 THRESHOLD = 0.5
@@ -65,15 +83,29 @@ _ALL_BLOCKS = _BLOCKS | _ENDS_PARAGRAPH
 
 @dataclass(slots=True)
 class _Element:
-    """An open element; ``before`` is what had been read when a marked one began, to which its end goes back."""
+    """An open element; ``before`` is what had been read when a marked one began, to which its end goes back.
+
+    ``hint`` numbers the outermost element around it whose name may mark it, 0 if there is none.
+    """
 
     tag: str
     region: int
+    hint: int
     before: tuple[int, list[str], int, bool] | None = None
 
 
+class Line(NamedTuple):
+    """A line outside the skipped elements; ``links`` if all its text is linked."""
+
+    region: int
+    hint: int
+    text: str
+    tags: int
+    links: bool
+
+
 class _Lines(HTMLParser):
-    """Collects ``(region, text, tags, links)`` for every line outside the skipped elements; ``links`` if all its text is linked.
+    """Collects the lines of a page.
 
     A marked element is read like any other and dropped at its end, unless it
     turned out to be a wrapper around the page's article or main element.
@@ -81,7 +113,7 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str, int, bool]] = []
+        self.lines: list[Line] = []
         self._text: list[str] = []
         self._tags = 0
         self._in_link = False
@@ -90,20 +122,27 @@ class _Lines(HTMLParser):
         # place of the open element that is never main text
         self._skipping: int | None = None
         self._regions = 0
+        self._hints = 0
+        # open elements by tag, and those beyond the greatest depth, which aren't listed
+        self._count: Counter[str] = Counter()
+        self._unlisted: Counter[str] = Counter()
 
-    def _region(self) -> int:
-        return self._open[-1].region if self._open else 0
+    def _within(self) -> tuple[int, int]:
+        """The region and hint that what follows lies in."""
+        return (self._open[-1].region, self._open[-1].hint) if self._open else (0, 0)
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((self._region(), text, self._tags, self._links))
+            self.lines.append(Line(*self._within(), text, self._tags, self._links))
             self._tags = 0
         self._text = []
         self._links = True
 
     def _end_nearest(self, tags: frozenset[str], beyond: frozenset[str]) -> None:
         """End the innermost open element of ``tags`` with all in it, but none around an element of ``beyond``."""
+        if not any(self._count[tag] for tag in tags):
+            return
         for i in range(len(self._open) - 1, -1, -1):
             if self._open[i].tag in tags:
                 self._end_from(i)
@@ -118,6 +157,8 @@ class _Lines(HTMLParser):
             del self.lines[count:]
         if self._skipping is not None and self._skipping >= place:
             self._skipping = None
+        for element in self._open[place:]:
+            self._count[element.tag] -= 1
         del self._open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,13 +175,13 @@ class _Lines(HTMLParser):
             if tag == "br" and self._skipping is None:
                 self._text.append(" ")
             return
-        element = _Element(tag, self._region())
+        element = _Element(tag, *self._within())
         if self._skipping is None:
             self._tags += 1
             # a linked title is no menu
             self._links &= tag not in _HEADINGS
             self._in_link |= tag == "a"
-            marked = self._marked(tag, attrs)
+            marked, hinted = self._marked(tag, attrs)
             if tag in _SKIPPED or (tag == "header" and not element.region):
                 self._skipping = len(self._open)
             elif tag in ("article", "main"):
@@ -152,16 +193,31 @@ class _Lines(HTMLParser):
             if tag in _REGIONS and not element.region:
                 self._regions += 1
                 element.region = self._regions
-        self._open.append(element)
+            if hinted and not element.hint:
+                self._hints += 1
+                element.hint = self._hints
+        if len(self._open) < MAX_DEPTH or self._skipping == len(self._open):
+            self._open.append(element)
+            self._count[tag] += 1
+        else:
+            self._unlisted[tag] += 1
 
     @staticmethod
-    def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        return any(
-            (name in ("class", "id", "role") and tag not in _HEADINGS and not _MARKS.isdisjoint(_WORDS.findall((value or "").lower())))
-            or name == "hidden"
-            or (name == "aria-hidden" and value == "true")
-            for name, value in attrs
-        )
+    def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether an element is named for what surrounds an article, and whether a name of it hints at that."""
+        hinted = False
+        for name, value in attrs:
+            if name == "hidden" or (name == "aria-hidden" and value == "true"):
+                return True, False
+            if name not in ("class", "id", "role") or tag in _HEADINGS:
+                continue
+            for token in (value or "").lower().split():
+                words = _WORDS.findall(token)
+                if not _MARKS.isdisjoint(words):
+                    if all(word in _MARKS or word in _PARTS for word in words):
+                        return True, False
+                    hinted = True
+        return False, hinted and tag not in ("html", "body")
 
     def handle_endtag(self, tag: str) -> None:
         if self._skipping is None:
@@ -169,6 +225,9 @@ class _Lines(HTMLParser):
             self._in_link &= tag != "a"
             if tag in _ALL_BLOCKS:
                 self._end_line()
+        if self._unlisted[tag]:
+            self._unlisted[tag] -= 1
+            return
         if tag == "li":
             beyond = _LISTS
         elif tag in _GROUPS or tag in ("table", "tr", "td", "th"):
@@ -189,27 +248,52 @@ class _Lines(HTMLParser):
         self._end_from(0)
 
 
-def dense_lines(lines: list[tuple[int, str, int, bool]]) -> np.ndarray:
-    """Which lines have a smoothed text-to-tag ratio above a share of the page's median ratio."""
-    ratios = np.array([len(text) / max(1, tags) for _, text, tags, _ in lines])
+def dense_lines(lines: list[Line]) -> np.ndarray:
+    """Which lines have a smoothed text-to-tag ratio above a share of what is usual for the page.
+
+    Usual is the ratio that half of the page's characters reach, so that many
+    short lines don't lower it. Higher ratios count as usual, so that one long
+    paragraph doesn't lift the menu beside it.
+    """
+    lengths = np.array([len(line.text) for line in lines])
+    ratios = lengths / np.maximum(1, [line.tags for line in lines])
+    order = np.argsort(ratios)
+    usual = ratios[order][np.searchsorted(np.cumsum(lengths[order]), lengths.sum() / 2)]
     reach = np.arange(-2, 3)
     kernel = np.exp(-(reach**2) / (2 * SMOOTHING_LINES**2))
     weights = np.convolve(np.ones(len(ratios)), kernel)[2:-2]
-    smooth = np.convolve(ratios, kernel)[2:-2] / weights
-    return smooth >= THRESHOLD * np.median(ratios)
+    smooth = np.convolve(np.minimum(ratios, usual), kernel)[2:-2] / weights
+    return smooth >= THRESHOLD * usual
+
+
+def _surroundings(lines: list[Line], dense: np.ndarray) -> set[int]:
+    """The hints that hold: elements of mostly links, and those outside all regions without a dense line."""
+    linked, total, kept = Counter(), Counter(), {0}
+    for line, is_dense in zip(lines, dense):
+        total[line.hint] += len(line.text)
+        linked[line.hint] += len(line.text) * line.links
+        if line.region or is_dense:
+            kept.add(line.hint)
+    return {hint for hint in total if hint and (hint not in kept or 2 * linked[hint] > total[hint])}
+
+
+def _whole_tags(html: str) -> str:
+    """The page without a tag that breaks off at its end, which would be read as text again and again."""
+    begin = _TAG.search(html, html.rfind(">") + 1)
+    return html[: begin.start()] if begin else html
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by line feeds; empty if there is none."""
     page = _Lines()
-    page.feed(_BROKEN_TAG.sub("", html or ""))
+    page.feed(_whole_tags(html or ""))
     page.close()
     if not page.lines:
         return ""
-    has_regions = any(region for region, *_ in page.lines)
-    # beside an article or section, loose lines of nothing but links and little text are menus
+    dense = dense_lines(page.lines)
+    dropped = _surroundings(page.lines, dense)
     return "\n".join(
-        text for (region, text, _, links), dense in zip(page.lines, dense_lines(page.lines)) if region or not has_regions or dense or not links
+        line.text for line, is_dense in zip(page.lines, dense) if line.hint not in dropped and (line.region or is_dense or not line.links)
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -253,6 +254,36 @@ def test_only_marked_elements_are_left_out(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("name", ["post has-comments", "related-work", "with-sidebar", "share-price", "search-results"])
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_names_that_only_hold_a_mark_never_drop_text(name, tag):
+    text = ["Title", *(prose(i, 40) for i in range(4)), "Short end."]
+    page = f'<body><{tag} class="{name}"><h1>Title</h1>{"".join(f"<p>{x}</p>" for x in text[1:])}</{tag}><div class="comments"><p>{prose(9, 60)}</p></div>'
+    assert html_text.main_text(page).split("\n") == text
+    inside = f'<article><p>{text[1]}</p><p class="{name}">At 12.</p></article>'
+    assert html_text.main_text(inside) == f"{text[1]}\nAt 12."
+
+
+def test_menus_go_on_pages_without_regions():
+    text = ["Title", *(prose(i, 20 + 40 * (i % 2)) for i in range(5)), "The end."]
+    body = "".join(f"<p>{x}</p>" for x in text[1:])
+    menu = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(12))
+    page = f"""<div><a href="/">Home</a> <a href="/n">News</a> <a href="/s">Sport</a></div><ul>{menu}</ul><h1>Title</h1>{body}
+    <div><a href="/t">Terms</a> | <a href="/p">Privacy</a></div><div class="my-share-row"><a href="/x">Send</a></div>"""
+    assert html_text.main_text(page).split("\n") == text
+
+
+@pytest.mark.parametrize(
+    "page",
+    ["<font>" * 80_000 + "<p>text</p>" * 40_000, "<a " * 300_000, "<a " * 300_000 + ">x", "<!-- " * 200_000, "<!-- " * 200_000 + ">", "<div class=ad>" * 70_000, "</p" * 300_000],
+    ids=["open elements", "open tags", "one long tag", "open comments", "an open comment", "open marks", "open end tags"],
+)
+def test_broken_pages_end_within_seconds(page):
+    begin = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - begin < 20
+
+
 def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     urls = [
         ("http://a.example.com/en/1", "example.com/en/", "block"),
