@@ -6,6 +6,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder in the shared folder for tables that only one run needs; it is deleted at the end."""
@@ -60,5 +67,29 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        files, target = _file_system(spark, path)
-        files.delete(target, True)
+        _delete(spark, path)
+
+
+_working: ContextVar[list[str] | None] = ContextVar("working_folders", default=None)
+
+
+def working_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for tables that a lazy result still reads; see ``working_folders_deleted``."""
+    path = f"{shared_dir(spark)}/decadal/working/{name}-{uuid.uuid4().hex}"
+    made = _working.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def working_folders_deleted(spark: SparkSession) -> Iterator[None]:
+    """Delete all working folders made inside the block at its end; results must be stored by then."""
+    made: list[str] = []
+    outer = _working.set(made)
+    try:
+        yield
+    finally:
+        _working.reset(outer)
+        for path in made:
+            _delete(spark, path)
