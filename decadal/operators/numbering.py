@@ -1,4 +1,4 @@
-"""Number rows without gaps in a global order that no single task has to see."""
+"""Number rows, and sum values up along them, in an order that no single task has to see as a whole."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from decadal.config import shared_dir
+
 # Records that share a group and their number without its last bits are numbered by one task.
 BLOCK_BITS = 16
 
@@ -33,3 +35,22 @@ def with_index(rows: DataFrame, group: Sequence[str], number: str, name: str = "
     place = F.row_number().over(Window.partitionBy(*block).orderBy(number)) - F.lit(1)
     indexed = rows.join(offsets, block).withColumn(name, F.col("_before_group") + F.col("_before_block") + place)
     return indexed.drop("_block", "_before_group", "_before_block")
+
+
+def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows of the ``group`` up to and including each row, in ascending ``order``.
+
+    ``order`` must tell all rows of a group apart, and ``value`` is never null.
+    Rows are dealt over tasks by ranges of group and order, and stored, so that
+    the ranges stay the same when a task is repeated. The sums of a group's
+    earlier ranges are then added to the running total within each range.
+    """
+    group = list(group)
+    shared_dir(rows.sparkSession)
+    dealt = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = dealt.groupBy(*group, "_range").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*group, "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    upto = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col("_before") + F.sum(value).over(upto)
+    return dealt.join(before, [*group, "_range"]).withColumn(name, total).drop("_range", "_before")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decadal.config import BROADCAST_ROW_LIMIT, PERIODS
+from decadal.config import BROADCAST_ROW_LIMIT, shared_dir, PERIODS
 from decadal.functions.columns import pct_change, ratio
 from decadal.operators.joins import bounded_broadcast
 from decadal.operators.measures import (
@@ -247,8 +247,8 @@ def measure_hierarchy_check(
 ) -> DataFrame:
     """Every record whose latest counts break a rule of the measure hierarchy.
 
-    Rules are evaluated on every delivered row in one narrow pass, which keeps
-    only failing rows. Whether a failing row is its record's latest version is
+    Rules are evaluated on every delivered row in one pass, which stores only
+    failing rows in the checkpoint folder. Whether a failing row is its record's latest version is
     then settled against the record keys alone: the failing records' keys are
     semi-joined (broadcast after a size check) with the narrow key columns, and
     their latest ``loaded_at`` is compared. The wide table is never shuffled.
@@ -266,6 +266,8 @@ def measure_hierarchy_check(
         )
     failing = rows.select(*RECORD, "logrecno", "loaded_at", F.explode(F.array_compact(F.array(*checks))).alias("f"))
     failing = failing.select(*RECORD, "logrecno", "loaded_at", "f.rule", "f.expected", "f.actual")
+    shared_dir(spark)
+    failing = failing.checkpoint()
     keys = bounded_broadcast(failing.select(*RECORD).distinct(), max_broadcast_rows)
     latest = (
         rows.select(*RECORD, "loaded_at")
