@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decadal.config import shared_dir
+from decadal.config import working_folder
 from decadal.llm.doc_ranges import id_ranges
 from decadal.llm.text_arrays import schema_with
 
@@ -118,7 +118,7 @@ def drop_repeated_lines(
     empty table gives an empty table.
     """
     spark = docs.sparkSession
-    folder = f"{shared_dir(spark)}/decadal/line_runs/{uuid.uuid4().hex}"
+    folder = working_folder(spark, "line_runs")
 
     def keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -139,8 +139,10 @@ def drop_repeated_lines(
     for batch in reversed(range(len(ranges.starts) + 1)):
         runs.add(held.where(F.col("batch") == batch))
 
+    # as a stored table, repeated lines are joined without a shuffle while they are few, and a hot one is split beyond that
+    runs.common().write.parquet(f"{folder}/common")
     surplus = (
-        held.join(runs.common(), "key")
+        held.join(spark.read.parquet(f"{folder}/common"), "key")
         .where(F.col("doc_id") != F.col("top_doc"))
         .groupBy("doc_id")
         .agg(F.collect_set("key").alias("keys"))
