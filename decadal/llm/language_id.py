@@ -23,7 +23,9 @@ from decadal.llm.text_arrays import schema_with
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
-_LETTER = regex.compile(r"[\p{L}\p{M}]+")
+# Accents and vowel signs belong to words, but make none by themselves.
+_WORD = regex.compile(r"[\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 # Texts are counted in pieces of this many characters, which bounds the memory for long ones.
 _PIECE = 1 << 18
 
@@ -33,7 +35,7 @@ def _letter_table() -> np.ndarray:
     """Every code point by itself if it belongs to words, else a space."""
     table = np.full(sys.maxunicode + 1, 32, np.int64)
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, len(table))]))
-    letters = np.frombuffer("".join(_LETTER.findall(every)).encode("utf-32-le"), np.uint32)
+    letters = np.frombuffer("".join(_WORD.findall(every)).encode("utf-32-le"), np.uint32)
     table[letters] = letters
     table[0] = 0
     return table
@@ -101,8 +103,10 @@ class Profiles:
         the others, relative to the greatest distance possible. A text without
         a letter is undetermined.
         """
+        if not self.languages or not _LETTER.search(text or ""):
+            return UNDETERMINED, 0.0
         own = ranked(*ngrams(text), self.size)
-        if not len(own) or not self.languages:
+        if not len(own):
             return UNDETERMINED, 0.0
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         known = self.grams[at] == own
