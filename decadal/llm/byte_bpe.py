@@ -29,6 +29,8 @@ from decadal.llm.text_arrays import schema_with
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
+# Pieces are only longer than this if a single pre-token is.
+_LONG_PIECE = 1 << 18
 _THREADS = 2
 
 
@@ -74,11 +76,25 @@ def pieces(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) ->
 def encode(text: str, bpe: tiktoken.Encoding, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> list[int]:
     """The ids of a whole text."""
     parts = pieces(text, chunk, overlap)
-    if len(parts) == 1:
+    if len(parts) == 1 and len(text) <= _LONG_PIECE:
         return bpe.encode_ordinary(text)
+    if max(map(len, parts)) > _LONG_PIECE:
+        return [i for part in parts for i in (_encode_long(part, bpe) if len(part) > _LONG_PIECE else bpe.encode_ordinary(part))]
     return [i for ids in bpe.encode_ordinary_batch(parts, num_threads=_THREADS) for i in ids]
 
 
+def _encode_long(text: str, bpe: tiktoken.Encoding) -> list[int]:
+    """The ids of a piece that holds a very long pre-token, on which the library's own splitting would fail."""
+    ids: list[int] = []
+    begin = 0
+    for match in regex.finditer(SPLIT_PATTERN, text):
+        if match.end() - match.start() > _LONG_PIECE // 2:
+            ids += bpe.encode_ordinary(text[begin : match.start()])
+            ids += bpe._encode_single_piece(match[0])
+            begin = match.end()
+    return ids + bpe.encode_ordinary(text[begin:])
+
+
 def _over_rows(ranks: bytes, row: Callable, at: int, kinds: list[pa.DataType], names: list[str]) -> Callable:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = row(encoding(ranks))
