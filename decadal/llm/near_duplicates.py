@@ -24,7 +24,6 @@ links remain. Every link is confirmed on the full sets.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
@@ -35,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decadal.config import shared_dir
+from decadal.config import working_folder
 from decadal.llm.components import connected_components
 from decadal.llm.text_arrays import NOT_SPACE, mixed, shingle_hashes, slices, words_of
 
@@ -343,7 +342,7 @@ def near_duplicate_groups(
     gives an empty table.
     """
     spark = docs.sparkSession
-    folder = f"{shared_dir(spark)}/decadal/near_duplicates/{uuid.uuid4().hex}"
+    folder = working_folder(spark, "near_duplicates")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")

@@ -316,3 +316,18 @@ def test_empty_tables_give_empty_tables(spark, documents, ranks):
         html_text.add_main_text(spark.createDataFrame([], "page_id long, html string")),
     ):
         assert found.collect() == []
+
+
+def test_a_text_of_marks_alone_has_no_language(documents, spark):
+    rows = [(i, prose(i, 50)) for i in range(8)]
+    profiles = learn_profiles(documents(rows).selectExpr("doc_id", "text", "'xx' AS lang"))
+    found = add_language(documents([(1, "\u2764\ufe0f"), (2, "\u0301 12"), (3, "word1 e\u0301")]), profiles).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "xx"}
+
+
+def test_very_long_runs_are_encoded(ranks):
+    bpe = byte_bpe.encoding(ranks)
+    for text in ("a" + " " * 1_000_000 + "b c", "\n" * 600_000, "x y " + "z" * 400_000 + "!"):
+        assert bpe.decode_bytes(byte_bpe.encode(text, bpe)).decode() == text
+    text = "a" + " " * 300_000 + "b c\n" + "d" * 200_000 + " e"
+    assert byte_bpe.encode(text, bpe) == bpe.encode_ordinary(text)
