@@ -23,6 +23,7 @@ from decadal.llm.decontamination import mark_benchmark_passages
 from decadal.llm.language_id import UNDETERMINED, add_language, learn_profiles
 from decadal.llm.line_dedup import drop_repeated_lines
 from decadal.llm.near_duplicates import near_duplicate_groups
+from decadal.operators.joins import bounded_broadcast
 from decadal.sources.tables import read_table
 
 
@@ -46,8 +47,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     """
     surplus = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
     kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    # only rows whose id stands there twice need to be compared
-    twice = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # only rows whose id stands there twice need to be compared; all others stay where they are
+    twice = bounded_broadcast(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     return kept.join(twice, "doc_id", "left_anti").select(docs.columns).union(kept.join(twice, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
