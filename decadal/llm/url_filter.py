@@ -7,7 +7,6 @@ parameters and in how often their host's suffix is blocked, and judge the rest.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -16,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decadal.config import shared_dir
+from decadal.config import working_folder
 
 # Labelled URLs that the trees are fitted to, at most.
 TRAINING_URLS = 20_000
@@ -86,7 +85,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     """Allow or block every URL.
 
     The longest rule that fits decides. Other URLs are judged by trees fitted to
-    a sample of at most ``TRAINING_URLS`` URLs that rules decided, drawn by hash.
+    a sample of at most ``TRAINING_URLS`` different URLs that rules decided, drawn
+    by hash; how often a suffix is blocked is counted over all of them.
     If rules decided nothing, or always alike, that verdict (else ``allow``)
     holds for all others. Returns ``(id, host, path, rule, verdict, score)``:
     ``score`` is the trees' leaning to block, null where a rule decided.
@@ -104,28 +104,31 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
     urls = pages.select(F.col(id_col), url.alias("__url"), host.alias("host"), path.alias("path"))
     urls = urls.withColumns({"rule": found, "verdict": verdict, "suffix": F.substring_index("host", ".", -1)})
 
-    sample = urls.where("rule is not null").select("__url", "host", "path", "suffix", "verdict")
-    folder = f"{shared_dir(pages.sparkSession)}/decadal/url_sample/{uuid.uuid4().hex}"
-    sample.orderBy(F.xxhash64("__url"), "__url").limit(TRAINING_URLS).write.parquet(folder)
-    sample = pages.sparkSession.read.parquet(folder).withColumn("label", (F.col("verdict") == "block").cast("double"))
-    verdicts = [row.verdict for row in sample.select("verdict").distinct().orderBy("verdict").collect()]
-    if len(verdicts) < 2:
+    # a row for each suffix that rules name
+    labelled = urls.where("rule is not null").select("__url", "host", "path", "suffix", (F.col("verdict") == "block").cast("double").alias("label")).distinct()
+    counts = {row.suffix: (row.blocked, row.urls) for row in labelled.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("urls")).collect()}
+    blocked, total = (sum(count[i] for count in counts.values()) for i in (0, 1))
+    if blocked in (0, total):
         judged = urls.withColumn("score", F.lit(None).cast("double"))
-        other = F.lit(verdicts[0] if verdicts else "allow")
+        other = F.lit("block" if blocked else "allow")
     else:
-        # how often a suffix is blocked, drawn towards the share of all; at most one row for each sampled URL
-        share = F.avg("label").alias("share")
-        overall = sample.agg(share).first().share
-        suffixes = sample.groupBy("suffix").agg(((F.sum("label") + overall) / (F.count("*") + 1)).alias("suffix_blocked"))
-
-        def with_features(rows: DataFrame) -> DataFrame:
-            rows = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": overall})
-            features = _features(F.col("__url"), F.col("host"), F.col("path"))
+        # how often a suffix is blocked, drawn towards the share of all, which also stands for unknown suffixes
+        overall = F.lit(blocked / total)
+        shares = F.create_map(*[F.lit(x) for suffix, (bad, n) in sorted(counts.items()) for x in (suffix, (bad + blocked / total) / (n + 1))])
+        share = F.coalesce(F.try_element_at(shares, F.col("suffix")), overall)
+
+        def with_features(rows: DataFrame, suffix_blocked: Column) -> DataFrame:
+            features = _features(F.col("__url"), F.col("host"), F.col("path")) | {"suffix_blocked": suffix_blocked}
             rows = rows.withColumns({name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()})
             return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
-        trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed).fit(with_features(sample).select("features", "label"))
-        judged = trees.transform(with_features(urls))
+        folder = working_folder(pages.sparkSession, "url_sample")
+        labelled.orderBy(F.xxhash64("__url"), "__url").limit(TRAINING_URLS).write.parquet(folder)
+        sample = pages.sparkSession.read.parquet(folder)
+        # half of the URLs hide their suffix, so that the trees also learn to judge by wording alone
+        hidden = F.when(F.pmod(F.xxhash64("__url", F.lit(seed)), F.lit(2)) == 0, overall).otherwise(share)
+        trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=seed).fit(with_features(sample, hidden).select("features", "label"))
+        judged = trees.transform(with_features(urls, share))
         leaning = F.get(vector_to_array("probability"), 1)
         judged = judged.withColumn("score", F.when(F.col("rule").isNull(), leaning))
         other = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")

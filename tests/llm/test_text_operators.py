@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from decadal.llm import byte_bpe, fingerprints, html_text, near_duplicates, url_filter
@@ -331,3 +332,16 @@ def test_very_long_runs_are_encoded(ranks):
         assert bpe.decode_bytes(byte_bpe.encode(text, bpe)).decode() == text
     text = "a" + " " * 300_000 + "b c\n" + "d" * 200_000 + " e"
     assert byte_bpe.encode(text, bpe) == bpe.encode_ordinary(text)
+
+
+def test_copies_of_a_url_do_not_crowd_out_others(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRAINING_URLS", 60)
+    # made-up URLs: blocked ones are long and full of digits
+    good = [f"http://a{i}.com/news" for i in range(40)]
+    bad = [f"http://example.com/en/{i * 7919:012d}/{i:020d}?a=1&b=2&c=3" for i in range(40)]
+    unknown = [("http://paper.org/news", "allow"), (f"http://paper.org/{12345:012d}/{678:020d}?a=1&b=2&c=3", "block")]
+    rows = [*good, *bad, *[good[0]] * 500, *[bad[0]] * 500, *[url for url, _ in unknown]]
+    pages = spark.createDataFrame([(i, url) for i, url in enumerate(rows)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages.withColumns({"host": F.lit(1), "label": F.lit("x")})).collect()}
+    assert len(found) == len(rows)
+    assert [found[len(rows) - 2 + i] for i in (0, 1)] == [verdict for _, verdict in unknown]
