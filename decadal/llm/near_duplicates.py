@@ -170,8 +170,53 @@ def _found(a=(), b=(), ids=(), nodes=()) -> pa.RecordBatch:
     )
 
 
-def _plant(trees: range, depth: int):
+_PLANTED = "node long, id long, sketch binary, place int"
+# One document in so many tells which nodes are crowded.
+COUNTED = 8
+
+
+class Crowded:
+    """Nodes that are dealt to several tasks, each with a copy of the node's ``first`` document.
+
+    A row's ``place`` is -1 in any other node. Here it is odd, and even for the
+    copies, which stand ahead of the rows of their task; ``place`` halved tells the task.
+    """
+
+    def __init__(self, rows=()):
+        columns = np.array(sorted(rows), np.int64).reshape(-1, 3)
+        self.nodes, self.first, self.tasks = columns.T.copy()
+
+    def places(self, nodes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every row's index and place; the first documents come once for each task."""
+        rows, places = np.arange(len(nodes)), np.full(len(nodes), -1, np.int32)
+        if not len(self.nodes):
+            return rows, places
+        at = np.minimum(np.searchsorted(self.nodes, nodes), len(self.nodes) - 1)
+        here = self.nodes[at] == nodes
+        tasks = np.where(here, self.tasks[at], 1)
+        places[here] = (2 * (mixed(ids.astype(np.uint64)) % tasks.astype(np.uint64)).astype(np.int32) + 1)[here]
+        copies = np.where(here & (self.first[at] == ids), tasks, 1)
+        rows = np.repeat(rows, copies)
+        nth = np.arange(len(rows)) - np.repeat(np.cumsum(copies) - copies, copies)
+        first = (here & (self.first[at] == ids))[rows]
+        return rows, np.where(first, 2 * nth, places[rows]).astype(np.int32)
+
+
+def _crowded_nodes(sketched: DataFrame, trees: int) -> Crowded:
+    """The nodes with more documents than a task should have; there are fewer of them than tasks.
+
+    They only decide where rows go, so it is enough to count some of the documents.
+    """
+    tasks = int(sketched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(COUNTED, sketched.count() * trees * CHILDREN**FIRST_DEPTH / tasks / COUNTED)
+    some = sketched.where(F.pmod(F.xxhash64("id"), F.lit(COUNTED)) == 0).select("id", "sketch")
+    nodes = some.mapInArrow(_plant(range(trees), FIRST_DEPTH), _PLANTED).groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    return Crowded((row.node, row.id, ceil(row.n / share)) for row in nodes.where(F.col("n") > share).collect())
+
+
+def _plant(trees: range, depth: int, crowded: Crowded | None = None):
     """Send every document down some trees to a depth at which nodes are compared."""
+    crowded = crowded or Crowded()
 
     def plant(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -185,13 +230,17 @@ def _plant(trees: range, depth: int):
                     for _ in range(depth):
                         own, nodes = _children(nodes, sketches[at])
                         at = at[own]
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(ids[at]), _binary(sketches[at])], ["node", "id", "sketch"])
+                    own, places = crowded.places(nodes.view(np.int64), ids[at])
+                    at, nodes = at[own], nodes[own]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(nodes.view(np.int64)), pa.array(ids[at]), _binary(sketches[at]), pa.array(places)], ["node", "id", "sketch", "place"]
+                    )
 
     return plant
 
 
 def _compare_with_first(percent: int):
-    """Over rows sorted by node and id: compare each document with its node's first.
+    """Over rows sorted by node, place and id: compare each document with its node's first.
 
     Also passes on the rows of nodes with three documents or more, whose other
     pairs are still open; there, only likely pairs are tried at once. Only a
@@ -201,7 +250,7 @@ def _compare_with_first(percent: int):
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, ids, sketches = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8)
-        passed = False
+        places, passed = np.zeros(0, np.int32), False
         for part in parts:
             if not part.num_rows:
                 continue
@@ -209,21 +258,24 @@ def _compare_with_first(percent: int):
             node = np.concatenate((node, part.column("node").to_numpy()))
             ids = np.concatenate((ids, part.column("id").to_numpy()))
             sketches = np.concatenate((sketches, _sketches(part.column("sketch"), VALUES)))
+            places = np.concatenate((places, part.column("place").to_numpy()))
+            copies = (places > 0) & (places % 2 == 0)
             starts = np.concatenate(([0], np.flatnonzero(np.diff(node)) + 1))
             sizes = np.diff(np.concatenate((starts, [len(node)])))
             first = np.repeat(starts, sizes)
-            rows = np.flatnonzero(np.arange(len(node)) > first)
+            rows = np.flatnonzero((np.arange(len(node)) > first) & (ids != ids[first]))
             rows = rows[rows >= held]
-            going_on = np.repeat(sizes >= 3, sizes)
+            going_on = np.repeat(sizes >= 3, sizes) | (places >= 0)
             agreement = (sketches[rows] == sketches[first[rows]]).sum(axis=1)
             rows = rows[agreement >= np.where(going_on[rows], likely, possible)]
             if passed:
                 going_on[:held] = False
                 going_on[held : sizes[0]] = True
+            going_on &= ~copies
             yield _found(ids[first[rows]], ids[rows], ids[going_on], node[going_on])
             last = starts[-1]
-            passed = bool(sizes[-1] >= 3 or (len(starts) == 1 and passed))
-            node, ids, sketches = node[last : last + 2], ids[last : last + 2], sketches[last : last + 2]
+            passed = bool(sizes[-1] >= 3 or places[last] >= 0 or (len(starts) == 1 and passed))
+            node, ids, sketches, places = (x[last : last + 2] for x in (node, ids, sketches, places))
 
     return compare
 
@@ -245,24 +297,23 @@ def _pairs_between(ids: np.ndarray, components: np.ndarray, sizes: np.ndarray, s
                 yield np.minimum(ids[x], ids[y])[same], np.maximum(ids[x], ids[y])[same]
 
 
-def _compare_components(percent: int, limit: float):
-    """Over rows sorted by node: compare small nodes exhaustively, and let large ones branch."""
+def _branch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send the documents of large nodes on to their children, wherever they are."""
+    for part in parts:
+        rows, children = _children(part.column("node").to_numpy().view(np.uint64), _sketches(part.column("sketch"))[:, :VALUES])
+        yield _found(ids=part.column("id").to_numpy()[rows], nodes=children.view(np.int64))
+
 
-    def branch(node, ids, components, sizes, sketches) -> pa.RecordBatch:
-        rows, children = _children(node.view(np.uint64), sketches[:, :VALUES])
-        return _found(ids=ids[rows], nodes=children.view(np.int64))
+def _compare_components(percent: int):
+    """Over rows sorted by node: compare the components of each node exhaustively."""
 
     def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 4 + [np.zeros((0, _WIDTH), np.uint8)]
-        large = None
 
-        def settle(node, ids, components, sizes, sketches) -> Iterator[pa.RecordBatch]:
-            if len(ids) and (node[0] == large or len(ids) > limit):
-                yield branch(node, ids, components, sizes, sketches)
-            elif len(ids):
-                for a, b in _pairs_between(ids, components, sizes, sketches, percent):
-                    if len(a):
-                        yield _found(a, b)
+        def settle(_, *columns) -> Iterator[pa.RecordBatch]:
+            for a, b in _pairs_between(*columns, percent):
+                if len(a):
+                    yield _found(a, b)
 
         for part in parts:
             if not part.num_rows:
@@ -273,11 +324,6 @@ def _compare_components(percent: int, limit: float):
             for begin, end in zip(bounds[:-1], bounds[1:]):
                 yield from settle(*(x[begin:end] for x in held))
             held = [x[bounds[-1] :] for x in held]
-            if len(held[0]) > limit or held[0][0] == large:
-                # a large node branches as it comes, so it is never held whole
-                large = held[0][0]
-                yield branch(*held)
-                held = [x[:0] for x in held]
         yield from settle(*held)
 
     return compare
@@ -384,17 +430,17 @@ def near_duplicate_groups(
     classes = stored(known.groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("least")), "classes")
     sketched = classes.select("least.*")
     trees = trees_needed(percent, FIRST_DEPTH)
-    planted = sketched.select("id", "sketch").mapInArrow(_plant(range(trees), FIRST_DEPTH), "node long, id long, sketch binary")
-    nodes = planted.repartition("node").sortWithinPartitions("node", "id")
+    planted = sketched.select("id", "sketch").mapInArrow(_plant(range(trees), FIRST_DEPTH, _crowded_nodes(sketched, trees)), _PLANTED)
+    nodes = planted.repartition("node", F.shiftright("place", 1)).sortWithinPartitions("node", "place", "id")
     first = stored(nodes.mapInArrow(_compare_with_first(percent), _FOUND), "first")
     rows = first.where("b is null").select("node", F.col("a").alias("id"))
     pairs = first.where("b is not null").select("a", "b").distinct()
     links = linked(_possible(pairs, sketched, percent), "links")
     components = connected_components(links)
 
-    def compared(nodes: DataFrame, limit: float, name: str) -> DataFrame:
+    def compared(nodes: DataFrame) -> DataFrame:
         nodes = nodes.select("node", "id", "component", "n_shingles", "sketch").repartition("node").sortWithinPartitions("node")
-        return stored(nodes.mapInArrow(_compare_components(percent, limit), _FOUND), name)
+        return nodes.mapInArrow(_compare_components(percent), _FOUND)
 
     def with_component(rows: DataFrame) -> DataFrame:
         return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -402,8 +448,12 @@ def near_duplicate_groups(
     more, depth = [], FIRST_DEPTH
     while True:
         rows = with_component(rows)
-        several = rows.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        found = compared(rows.join(several.select("node"), "node", "left_semi").join(sketched, "id"), NODE_LIMIT, f"depth={depth}")
+        several = rows.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        # stored, so that Spark can split a large node's rows in the join
+        several = stored(several.where("low < high").select("node", (F.col("n") > NODE_LIMIT).alias("large")), f"several={depth}")
+        open_rows = rows.join(several, "node").join(sketched, "id")
+        large = open_rows.where("large").select("node", "id", "sketch").mapInArrow(_branch, _FOUND)
+        found = stored(compared(open_rows.where("not large")).union(large), f"depth={depth}")
         more.append(found.where("b is not null").select("a", "b"))
         rows = found.where("b is null").select("node", F.col("a").alias("id"))
         left = stored(rows.select("id").distinct().join(sketched, "id"), f"left={depth}")
@@ -414,9 +464,9 @@ def near_duplicate_groups(
         before, trees = trees, trees_needed(percent, depth)
         if 2 * n_left / NODE_LIMIT <= trees * CHILDREN**depth:
             cells = _in_cells(with_component(left), n_left, NODE_LIMIT)
-            more.append(compared(cells, float("inf"), "cells").select("a", "b"))
+            more.append(stored(compared(cells), "cells").select("a", "b"))
             break
-        further = left.select("id", "sketch").mapInArrow(_plant(range(before, trees), depth), "node long, id long, sketch binary")
+        further = left.select("id", "sketch").mapInArrow(_plant(range(before, trees), depth), _PLANTED)
         rows = rows.union(further.select("node", "id"))
     between = more[0]
     for pairs_there in more[1:]:

@@ -345,3 +345,31 @@ def test_copies_of_a_url_do_not_crowd_out_others(spark, monkeypatch):
     found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages.withColumns({"host": F.lit(1), "label": F.lit("x")})).collect()}
     assert len(found) == len(rows)
     assert [found[len(rows) - 2 + i] for i in (0, 1)] == [verdict for _, verdict in unknown]
+
+
+def test_crowded_nodes_are_compared_in_several_tasks(spark, documents, monkeypatch):
+    crowded = []
+    monkeypatch.setattr(near_duplicates, "_crowded_nodes", lambda *args, found=near_duplicates._crowded_nodes: crowded.append(found(*args)) or crowded[-1])
+    draw = random.Random(6)
+    # a family of texts that differ from one template in a word each, and others that are alike in pairs
+    template = [f"t{i}" for i in range(300)]
+    rows = [(i, " ".join(f"own{i}" if j == i % 290 else word for j, word in enumerate(template))) for i in range(700)]
+    for i in range(700, 900, 2):
+        words = [str(draw.randrange(10**6)) for _ in range(100)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-3]))]
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        found = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    assert found == {i: 0 if i < 700 else i - i % 2 for i, _ in rows}
+    assert crowded[0].tasks.max() > 1
+
+
+def test_copies_of_the_first_document_lead_every_task():
+    crowded = near_duplicates.Crowded([(7, 3, 4), (-5, 1, 2)])
+    nodes, ids = np.array([7, 7, 9, -5, 7]), np.array([3, 8, 3, 6, 9])
+    rows, places = crowded.places(nodes, ids)
+    assert rows.tolist() == [0, 0, 0, 0, 1, 2, 3, 4] and places[:4].tolist() == [0, 2, 4, 6]
+    assert places[5] == -1 and all(places[i] % 2 == 1 for i in (4, 6, 7)) and places[6] < 4
