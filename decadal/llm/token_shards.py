@@ -17,11 +17,14 @@ little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
+from itertools import compress as compressed
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +55,34 @@ _TABLE_BITS = 20
 _SLICE_BYTES = 1 << 21
 # Words whose ids are remembered between texts: about 100 MB.
 _CACHED_WORDS = 600_000
+# New words that are encoded as one text.
+_JOINED_WORDS = 1_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
-_OTHER, _WHITE, _LETTER, _MARK = range(4)
+_OTHER, _WHITE, _LETTER, _DIGIT, _MARK, _QUOTE = range(6)
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[:0x80] = _MARK
+_KINDS[0x30:0x3A] = _DIGIT
 _KINDS[0x61:0x7B] = _LETTER
 _KINDS[[0x20, *range(0x09, 0x0E)]] = _WHITE
+_KINDS[ord("'")] = _QUOTE
+# Whether a token may begin between a byte of one kind and a byte of another, and none reaches over. An
+# apostrophe can form a token with the letters behind it; other characters may combine with their neighbours.
+_CUTS = np.zeros((6, 6), bool)
+_CUTS[_WHITE] = _CUTS[_DIGIT] = _CUTS[:, _DIGIT] = True
+_CUTS[_LETTER, [_MARK, _QUOTE]] = _CUTS[_MARK, _LETTER] = True
+# Characters of two bytes that are letters, and stay letters when they are normalised and lowered.
+_TWO_BYTE_LETTERS = np.array([unicodedata.normalize("NFC", chr(c)).lower().isalpha() for c in range(1 << 11)])
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of each byte of lowered UTF-8 text."""
+    kinds = _KINDS[data]
+    lead = np.flatnonzero((data >= 0xC2) & (data < 0xE0))
+    letters = lead[_TWO_BYTE_LETTERS[(data[lead] & 0x1F).astype(np.int64) << 6 | data[lead + 1] & 0x3F]]
+    kinds[letters] = kinds[letters + 1] = _LETTER
+    return kinds
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -149,15 +172,18 @@ def _place(keys: np.ndarray) -> np.ndarray:
 
 def _chosen(rank: np.ndarray) -> np.ndarray:
     """Positions of pairs to replace, none next to another; where pairs overlap, the more frequent one wins."""
-    none = np.iinfo(np.int32).max
-    rank = np.where(rank < 0, none, rank).astype(np.int32)
-    new = np.flatnonzero(np.concatenate(([True], rank[1:] != rank[:-1])))
+    # positions without a pair, at -1, get the highest rank of all
+    rank = rank.view(np.uint32).copy()
+    none = np.uint32(0xFFFFFFFF)
     # in a run of one repeated symbol every other pair can be replaced
-    odd = (np.arange(len(rank)) - np.repeat(new, np.diff(np.append(new, len(rank))))) % 2 == 1
-    rank[odd] = none
-    edge = np.array([none], np.int32)
-    before, after = np.concatenate((edge, rank[:-1])), np.concatenate((rank[1:], edge))
-    return (rank < none) & (rank < before) & (rank <= after)
+    same = np.flatnonzero((rank[1:] == rank[:-1]) & (rank[1:] != none)) + 1
+    if len(same):
+        new = np.flatnonzero(np.diff(same, prepend=-1) != 1)
+        rank[same[(np.arange(len(same)) - np.repeat(new, np.diff(np.append(new, len(same))))) % 2 == 0]] = none
+    chosen = rank != none
+    chosen[1:] &= rank[1:] < rank[:-1]
+    chosen[:-1] &= rank[:-1] <= rank[1:]
+    return chosen
 
 
 def compress(ids: np.ndarray, vocabulary: int, least: int = MIN_USES) -> Grammar:
@@ -172,7 +198,8 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = MIN_USES) -> Grammar
             break
         both = np.stack([keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         widths = grammar._widths(both.ravel()).reshape(-1, 2).sum(axis=1)
-        rank[(rank >= 0) & (widths[rank] > LONGEST_RULE)] = -1
+        if (widths > LONGEST_RULE).any():
+            rank[(rank >= 0) & (widths[rank] > LONGEST_RULE)] = -1
         at = np.flatnonzero(_chosen(rank))
         uses = np.bincount(rank[at], minlength=len(keys))
         kept = uses >= least
@@ -194,8 +221,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that lowers letters, drops white space and merges within words only.
 
     Each distinct word is encoded once and remembered, since texts mostly
-    repeat words. Texts are cut where no token can reach over: behind white
-    space, and between an ASCII letter and an ASCII mark or digit.
+    repeat words. Texts are cut where no token can reach over: at white space,
+    around digits, and between letters and the marks beside them.
     """
 
     def __init__(self, tokenizer_json: bytes):
@@ -205,12 +232,18 @@ class WordEncoder:
         # names of special tokens in a text are ordinary text
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.vocabulary, bool)
+        if suffix:
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        # a word that is looked up for the first time gets the next number
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
         self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
@@ -219,29 +252,52 @@ class WordEncoder:
         if not offsets[-1]:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         data = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[low : low + int(offsets[-1])]]
-        kind = _KINDS[data]
-        begins = np.concatenate(([True], (kind[:-1] == _WHITE) & (kind[1:] != _WHITE) | (kind[:-1] == _LETTER) & (kind[1:] == _MARK)))
+        kinds = _kinds(data)
+        begins = np.concatenate(([True], _CUTS.ravel()[kinds[:-1] * np.uint8(len(_CUTS)) + kinds[1:]]))
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
-        starts = np.flatnonzero(begins)
-        # a word is taken with the white space behind it, so the words of a slice fill it without gaps
-        bounds = pa.py_buffer(np.append(starts, offsets[-1]))
+        # without white space, the words of a slice fill it without gaps
+        solid = kinds != _WHITE
+        starts = np.flatnonzero(begins[solid])
+        data, offsets = data[solid], offsets - np.searchsorted(np.flatnonzero(~solid), offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)))
         words = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)).dictionary_encode()
-        which = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        lengths = self.ends[which + 1] - self.ends[which]
+        which = self._numbers(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        lengths = self.lengths[which]
         sums = np.concatenate(([0], np.cumsum(lengths)))
-        return self.ids[runs(self.ends[which], lengths)], np.diff(sums[np.searchsorted(starts, offsets)])
+        return self.ids[runs(self.starts[which], lengths)], np.diff(sums[np.searchsorted(starts, offsets)])
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The place of each word among those remembered."""
         if len(self.known) > _CACHED_WORDS:
             self._forget()
-        known = self.known
-        new = [word for word in words if word not in known]
-        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        known.update(zip(new, range(len(known), len(known) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        before = len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        new = [words[i] for i in np.flatnonzero(numbers >= before).tolist()]
+        letters = np.fromiter(map(str.isalpha, new), bool, len(new))
+        plain, others = list(compressed(new, letters)), list(compressed(new, ~letters))
+        found = [self._joined(plain[i : i + _JOINED_WORDS]) for i in range(0, len(plain), _JOINED_WORDS)] + [self._single(others)]
+        lengths = np.concatenate([lengths for _, lengths in found])
+        # back from words of letters and others to the order of the numbers
+        order = np.argsort(np.argsort(~letters, kind="stable"))
+        self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(lengths) - lengths)[order]])
+        self.lengths = np.concatenate([self.lengths, lengths[order]])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        return numbers
+
+    def _single(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words encoded one by one, and how many each has."""
+        found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters, encoded as one text, which takes half the time.
+
+        Every word has at least one token that ends a word. If there are as many as
+        words, each has one, and shows where the word's ids end.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        last = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(last, prepend=-1)) if len(last) == len(words) else self._single(words)
 
 
 @lru_cache(maxsize=2)

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from decadal.llm import ranked_search, token_shards
@@ -156,6 +157,17 @@ def test_stored_ids_are_those_of_the_tokenizer(spark, documents, word_tokenizer,
         assert [i for row in window for i in row.ids] == corpus[begin:end]
 
 
+def test_words_are_encoded_once_whatever_surrounds_them(word_tokenizer):
+    encoder = token_shards.WordEncoder(word_tokenizer)
+    texts = ["cat Cat\n(cat) cat's, 12 cat", "  ", "", "été. Été 'été' İl 21!", "cat\u0301 .cat=\u0338"]
+    ids, sizes = encoder.encode(pa.array(texts, pa.large_string()))
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sizes.tolist() == [len(own) for own in expected]
+    assert ids.tolist() == [i for own in expected for i in own]
+    assert [word for word in encoder.known if "cat" in word] == ["cat", "cat\u0301"]
+    assert {"1", "2", "(", ")", ",", "'s", "été"} <= set(encoder.known)
+
+
 def test_an_empty_table_stores_no_shards(spark, documents, word_tokenizer, tmp_path):
     token_shards.write_token_shards(documents([]), str(tmp_path / "none"), word_tokenizer)
     assert token_shards.read_documents(spark, str(tmp_path / "none")).count() == 0
