@@ -24,7 +24,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
-from itertools import compress as compressed
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +54,8 @@ _TABLE_BITS = 20
 _SLICE_BYTES = 1 << 21
 # Words whose ids are remembered between texts: about 100 MB.
 _CACHED_WORDS = 600_000
+# As many ids at most, where words are long, as in scripts without spaces.
+_CACHED_IDS = 1 << 23
 # New words that are encoded as one text.
 _JOINED_WORDS = 1_000
 
@@ -236,14 +237,25 @@ class WordEncoder:
         self.ends_word = np.zeros(self.vocabulary, bool)
         if suffix:
             self.ends_word[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
-        self._forget()
+        self._remember([])
+        self.ids = np.zeros(0, np.uint32)
+        # where each word's ids begin, how many there are, and in how many slices of texts it was found
+        self.starts, self.lengths, self.uses = np.zeros((3, 0), np.int64)
 
-    def _forget(self) -> None:
-        # a word that is looked up for the first time gets the next number
-        self.known: defaultdict[str, int] = defaultdict()
+    def _remember(self, words: list[str]) -> None:
+        """Number the words that are known; one that is looked up for the first time gets the next number."""
+        self.known: defaultdict[str, int] = defaultdict(None, zip(words, range(len(words))))
         self.known.default_factory = self.known.__len__
-        self.ids = np.zeros(0, np.uint32)
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Forget the half of the words that were looked up least."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2])
+        words = list(self.known)
+        self._remember([words[i] for i in kept.tolist()])
+        lengths = self.lengths[kept]
+        self.ids = self.ids[runs(self.starts[kept], lengths)]
+        # words that are no longer used give way to others in time
+        self.starts, self.lengths, self.uses = np.cumsum(lengths) - lengths, lengths, self.uses[kept] // 2
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
@@ -268,13 +280,13 @@ class WordEncoder:
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The place of each word among those remembered."""
-        if len(self.known) > _CACHED_WORDS:
+        if len(self.known) > _CACHED_WORDS or len(self.ids) > _CACHED_IDS:
             self._forget()
         before = len(self.known)
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         new = [words[i] for i in np.flatnonzero(numbers >= before).tolist()]
         letters = np.fromiter(map(str.isalpha, new), bool, len(new))
-        plain, others = list(compressed(new, letters)), list(compressed(new, ~letters))
+        plain, others = ([new[i] for i in np.flatnonzero(kind).tolist()] for kind in (letters, ~letters))
         found = [self._joined(plain[i : i + _JOINED_WORDS]) for i in range(0, len(plain), _JOINED_WORDS)] + [self._single(others)]
         lengths = np.concatenate([lengths for _, lengths in found])
         # back from words of letters and others to the order of the numbers
@@ -282,6 +294,8 @@ class WordEncoder:
         self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(lengths) - lengths)[order]])
         self.lengths = np.concatenate([self.lengths, lengths[order]])
         self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        self.uses[numbers] += 1
         return numbers
 
     def _single(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

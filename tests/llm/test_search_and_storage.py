@@ -168,6 +168,18 @@ def test_words_are_encoded_once_whatever_surrounds_them(word_tokenizer):
     assert {"1", "2", "(", ")", ",", "'s", "été"} <= set(encoder.known)
 
 
+def test_frequent_words_stay_known_when_others_are_forgotten(word_tokenizer, monkeypatch):
+    monkeypatch.setattr(token_shards, "_CACHED_WORDS", 40)
+    encoder = token_shards.WordEncoder(word_tokenizer)
+    for i in range(20):
+        text = "the cat " + " ".join(chr(97 + i) * n + "!" * n for n in range(1, 12))
+        ids, sizes = encoder.encode(pa.array([text], pa.large_string()))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert sizes.tolist() == [len(ids)]
+        assert list(encoder.known)[:2] == ["the", "cat"]
+    assert len(encoder.known) < 70
+
+
 def test_an_empty_table_stores_no_shards(spark, documents, word_tokenizer, tmp_path):
     token_shards.write_token_shards(documents([]), str(tmp_path / "none"), word_tokenizer)
     assert token_shards.read_documents(spark, str(tmp_path / "none")).count() == 0
