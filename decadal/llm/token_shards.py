@@ -50,6 +50,7 @@ SHARD_SCHEMA = (
 )
 
 _TABLE_BITS = 20
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 # Texts are encoded in slices of about this many bytes; the larger they are, the more words they repeat.
 _SLICE_BYTES = 1 << 21
 # Words whose ids are remembered between texts: about 100 MB.
@@ -59,8 +60,6 @@ _CACHED_IDS = 1 << 23
 # New words that are encoded as one text.
 _JOINED_WORDS = 1_000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
 _OTHER, _WHITE, _LETTER, _DIGIT, _MARK, _QUOTE = range(6)
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[:0x80] = _MARK
@@ -73,6 +72,8 @@ _KINDS[ord("'")] = _QUOTE
 _CUTS = np.zeros((6, 6), bool)
 _CUTS[_WHITE] = _CUTS[_DIGIT] = _CUTS[:, _DIGIT] = True
 _CUTS[_LETTER, [_MARK, _QUOTE]] = _CUTS[_MARK, _LETTER] = True
+# Masks that keep the first 0 to 8 bytes of eight.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 # Characters of two bytes that are letters, and stay letters when they are normalised and lowered.
 _TWO_BYTE_LETTERS = np.array([unicodedata.normalize("NFC", chr(c)).lower().isalpha() for c in range(1 << 11)])
 
@@ -86,6 +87,17 @@ def _kinds(data: np.ndarray) -> np.ndarray:
     return kinds
 
 
+def _short_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words of up to 15 bytes as two numbers that hold their bytes and length; longer words are two zeros."""
+    data = np.append(data, np.zeros(16, np.uint8))
+    # the eight bytes from each position on
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    short = np.where(lengths < 16, lengths, 0)
+    low = eights[starts] & _FIRST_BYTES[np.minimum(short, 8)]
+    high = eights[starts + 8] & _FIRST_BYTES[np.maximum(short, 8) - 8]
+    return low, high | short.astype(np.uint64) << np.uint64(56)
+
+
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices ``starts[i], starts[i] + 1, ...`` of each run, one run after another."""
     before = np.cumsum(lengths) - lengths
@@ -168,7 +180,7 @@ def _frequent_pairs(sequence: np.ndarray, least: int) -> tuple[np.ndarray, np.nd
 
 
 def _place(keys: np.ndarray) -> np.ndarray:
-    return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _TABLE_BITS)).astype(np.int32)
+    return (keys * _ODD >> np.uint64(64 - _TABLE_BITS)).view(np.int64)
 
 
 def _chosen(rank: np.ndarray) -> np.ndarray:
@@ -223,7 +235,8 @@ class WordEncoder:
 
     Each distinct word is encoded once and remembered, since texts mostly
     repeat words. Texts are cut where no token can reach over: at white space,
-    around digits, and between letters and the marks beside them.
+    around digits, and between letters and the marks beside them. Short words that
+    are known are found by array operations; only the others become Python strings.
     """
 
     def __init__(self, tokenizer_json: bytes):
@@ -241,6 +254,9 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         # where each word's ids begin, how many there are, and in how many slices of texts it was found
         self.starts, self.lengths, self.uses = np.zeros((3, 0), np.int64)
+        # each known word as _short_words has it, and a word for each place of a table; the latest one stays
+        self.low, self.high = np.zeros((2, 0), np.uint64)
+        self.table = np.zeros(1 << _TABLE_BITS, np.int32)
 
     def _remember(self, words: list[str]) -> None:
         """Number the words that are known; one that is looked up for the first time gets the next number."""
@@ -256,6 +272,9 @@ class WordEncoder:
         self.ids = self.ids[runs(self.starts[kept], lengths)]
         # words that are no longer used give way to others in time
         self.starts, self.lengths, self.uses = np.cumsum(lengths) - lengths, lengths, self.uses[kept] // 2
+        self.low, self.high = self.low[kept], self.high[kept]
+        self.table[:] = 0
+        self.table[_place(self.low ^ self.high * _ODD)] = np.arange(len(kept))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
@@ -263,7 +282,9 @@ class WordEncoder:
         offsets, low = offsets - offsets[0], int(offsets[0])
         if not offsets[-1]:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        data = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[low : low + int(offsets[-1])]]
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[low : low + int(offsets[-1])]
+        # small letters for A to Z
+        data = data + (data - np.uint8(0x41) < 26) * np.uint8(32)
         kinds = _kinds(data)
         begins = np.concatenate(([True], _CUTS.ravel()[kinds[:-1] * np.uint8(len(_CUTS)) + kinds[1:]]))
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
@@ -271,31 +292,53 @@ class WordEncoder:
         solid = kinds != _WHITE
         starts = np.flatnonzero(begins[solid])
         data, offsets = data[solid], offsets - np.searchsorted(np.flatnonzero(~solid), offsets)
-        bounds = pa.py_buffer(np.append(starts, len(data)))
-        words = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(data)).dictionary_encode()
-        which = self._numbers(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        which = self._numbers(data, starts)
         lengths = self.lengths[which]
         sums = np.concatenate(([0], np.cumsum(lengths)))
         return self.ids[runs(self.starts[which], lengths)], np.diff(sums[np.searchsorted(starts, offsets)])
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        """The place of each word among those remembered."""
+    def _numbers(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The place among those remembered of each word that begins at ``starts``."""
         if len(self.known) > _CACHED_WORDS or len(self.ids) > _CACHED_IDS:
             self._forget()
+        bounds = np.append(starts, len(data))
+        low, high = _short_words(data, starts, np.diff(bounds))
+        places = _place(low ^ high * _ODD)
+        numbers = self.table[places]
+        if len(self.known):
+            # a longer word has no length here
+            other = np.flatnonzero((self.low[numbers] != low) | (self.high[numbers] != high) | (high == 0))
+        else:
+            other = np.arange(len(starts))
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data))
+        words = words.take(pa.array(other)).dictionary_encode()
+        found = self._looked_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        numbers[other] = found
+        self.table[places[other]] = found
+        added = len(self.known) - len(self.low)
+        self.low, self.high = (np.append(known, np.zeros(added, np.uint64)) for known in (self.low, self.high))
+        self.low[found], self.high[found] = low[other], high[other]
+        # counts each word once, however often it is in the slice
+        self.uses[numbers] += 1
+        return numbers
+
+    def _looked_up(self, words: list[str]) -> np.ndarray:
+        """The same for different words, by their texts; new ones are encoded."""
         before = len(self.known)
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         new = [words[i] for i in np.flatnonzero(numbers >= before).tolist()]
-        letters = np.fromiter(map(str.isalpha, new), bool, len(new))
-        plain, others = ([new[i] for i in np.flatnonzero(kind).tolist()] for kind in (letters, ~letters))
-        found = [self._joined(plain[i : i + _JOINED_WORDS]) for i in range(0, len(plain), _JOINED_WORDS)] + [self._single(others)]
+        letters, ascii_only = (np.fromiter(map(test, new), bool, len(new)) for test in (str.isalpha, str.isascii))
+        kinds = np.where(letters, np.where(ascii_only, 0, 1), 2)
+        plain, accented, others = ([new[i] for i in np.flatnonzero(kinds == kind).tolist()] for kind in range(3))
+        joined = [self._joined(accented[i : i + _JOINED_WORDS]) for i in range(0, len(accented), _JOINED_WORDS)]
+        found = [self._plain(plain), *joined, self._single(others)]
         lengths = np.concatenate([lengths for _, lengths in found])
-        # back from words of letters and others to the order of the numbers
-        order = np.argsort(np.argsort(~letters, kind="stable"))
+        # back from the three kinds of words to the order of the numbers
+        order = np.argsort(np.argsort(kinds, kind="stable"))
         self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(lengths) - lengths)[order]])
         self.lengths = np.concatenate([self.lengths, lengths[order]])
         self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
         self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
-        self.uses[numbers] += 1
         return numbers
 
     def _single(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -303,8 +346,14 @@ class WordEncoder:
         found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of small ASCII letters: there is nothing to normalise or to split, only to merge."""
+        merge = self.tokenizer.model.tokenize
+        found = [[token.id for token in merge(word)] for word in words]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
     def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words of letters, encoded as one text, which takes half the time.
+        """The same for words of other letters, encoded as one text, which takes half the time.
 
         Every word has at least one token that ends a word. If there are as many as
         words, each has one, and shows where the word's ids end.

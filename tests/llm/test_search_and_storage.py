@@ -168,6 +168,21 @@ def test_words_are_encoded_once_whatever_surrounds_them(word_tokenizer):
     assert {"1", "2", "(", ")", ",", "'s", "été"} <= set(encoder.known)
 
 
+def test_known_short_words_are_not_looked_up_again(word_tokenizer, monkeypatch):
+    encoder = token_shards.WordEncoder(word_tokenizer)
+    looked_up = []
+    look_up = encoder._looked_up
+    monkeypatch.setattr(encoder, "_looked_up", lambda words: looked_up.append(words) or look_up(words))
+    # made-up words of 7, 8, 9, 15 and 16 bytes, some with zero bytes at their ends
+    text = "abcdefg abcdefgh abcdefghi abcdefghijklmno abcdefghijklmnop été \0 \0\0 !\0 !"
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    for _ in range(2):
+        ids, sizes = encoder.encode(pa.array([text.upper()], pa.large_string()))
+        assert ids.tolist() == expected and sizes.tolist() == [len(expected)]
+    assert "abcdefgh" in looked_up[0]
+    assert looked_up[1] == ["abcdefghijklmnop"]
+
+
 def test_frequent_words_stay_known_when_others_are_forgotten(word_tokenizer, monkeypatch):
     monkeypatch.setattr(token_shards, "_CACHED_WORDS", 40)
     encoder = token_shards.WordEncoder(word_tokenizer)
