Tract history: settle most blocks in one round of the nearest-place search

Symptom: tract_history shuffled 167 MB for 16 MB of geographic lines, mostly in the search for the nearest tract.
Evidence: each of five or six rounds sent every tract to 27 cubes (about 15 MB a round) and moved the open blocks twice, to join and again to group; the blocks were also regrouped before the search and joined back after it.
Fix: start each area at a distance that suits how close its tracts lie, send tracts to 8 cubes, group blocks where the join has put them, carry their populations through the search, and drop fields that a record does not need before repeated lines are resolved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 681 s, shuffle 2.07 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 387 -> 193 MB; at 6 GB of input CPU 2890 -> 1861 s, shuffle 11.78 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 810 -> 537 MB; with hot keys, at 1 GB of input CPU 756 -> 824 s, shuffle 2.07 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 387 -> 193 MB.

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decadal.config import shared_dir
+from decadal.operators.joins import bounded_broadcast
 
 EARTH_METRES = 6_371_000
-# Side of the first cubes, as a share of the earth's radius: 1.6 km.
-FIRST_SIDE = 2.0**-12
-# How much longer the sides are in each further round.
+# Distances within which the first round may look, as shares of the earth's radius: 1.6 to 50 km.
+FIRST_REACHES = [2.0**-step for step in range(12, 6, -1)]
+# How much further each round looks than the one before.
 GROWTH = 4
+# Side of a cube, in reaches. In wider cubes places are copied less, but more points meet in one task.
+SIDE = 2
+# How many places may lie in the cube of a place, on average, where the first round looks.
+CROWD = 8
 
 _XYZ = ("_x", "_y", "_z")
 _CUBE = ("_cx", "_cy", "_cz")
@@ -26,47 +32,73 @@ def on_globe(rows: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     return rows.where(F.col("_x").isNotNull() & ~F.isnan("_x") & ~F.isnan("_z"))
 
 
-def _cubes(side: float) -> dict:
-    return {cube: F.floor(F.col(at) / side) for cube, at in zip(_CUBE, _XYZ)}
+def _cubes(shift: int = 0) -> list[Column]:
+    """The cube around each row, or around where it would be if moved by ``shift`` reaches."""
+    return [F.floor((F.col(at) / F.col("_reach") + shift) / SIDE) for at in _XYZ]
 
 
-def _with_neighbours(places: DataFrame, side: float) -> DataFrame:
-    """Every place once for its own cube and once for each of the 26 around it."""
-    places = places.withColumns(_cubes(side))
-    for cube in _CUBE:
-        places = places.withColumn(cube, F.explode(F.array(*[F.col(cube) + step for step in (-1, 0, 1)])))
+def _in_reach(places: DataFrame) -> DataFrame:
+    """Every place once for each of the 8 cubes that may hold points within its reach."""
+    for cube, first, last in zip(_CUBE, _cubes(-1), _cubes(1)):
+        places = places.withColumn(cube, F.explode(F.sequence(first, last)))
     return places
 
 
-def nearest_places(points: DataFrame, places: DataFrame, group: str = "stusab", place: str = "lrn") -> DataFrame:
+def _first_reach(places: DataFrame, group: str) -> DataFrame:
+    """How far to look first in each group: as far as its places are not too crowded."""
+    tried = places.withColumn("_reach", F.explode(F.array(*[F.lit(reach) for reach in FIRST_REACHES])))
+    cubes = tried.withColumns(dict(zip(_CUBE, _cubes()))).groupBy(group, "_reach", *_CUBE).count()
+    crowd = F.sum(F.col("count") * F.col("count")) / F.sum("count")
+    reaches = cubes.groupBy(group, "_reach").agg(crowd.alias("crowd"))
+    widest = F.max(F.when(F.col("crowd") <= CROWD, F.col("_reach")))
+    return reaches.groupBy(group).agg(F.coalesce(widest, F.lit(FIRST_REACHES[0])).alias("_reach"))
+
+
+def _compared(points: DataFrame, places: DataFrame, group: str, place: str, sums: Sequence[str]) -> DataFrame:
+    """Each of ``points`` with the ``best`` place in reach, or null if there is none."""
+    places = _in_reach(places).select(place, *[F.col(c).alias("_to" + c) for c in (group, *_CUBE, *_XYZ)])
+    same_cube = [F.col(c) == F.col("_to" + c) for c in (group, *_CUBE)]
+    apart = [F.col(c) - F.col("_to" + c) for c in _XYZ]
+    in_reach = sum((by * by for by in apart), F.lit(0.0)) <= F.col("_reach") * F.col("_reach")
+    pairs = points.withColumns(dict(zip(_CUBE, _cubes()))).join(places, [*same_cube, in_reach], "left")
+    chord = F.sqrt(sum((F.pow(by, 2) for by in apart), F.lit(0.0)))
+    metres = F.round(2 * EARTH_METRES * F.asin(F.least(chord / 2, F.lit(1.0)))).cast("long")
+    best = F.min(F.when(F.col(place).isNotNull(), F.struct(metres.alias("metres"), F.col(place))))
+    # grouped by cube too, so that points stay where the join has put them
+    return pairs.groupBy(group, *_CUBE, "lat", "lon", *_XYZ, "_reach", *sums).agg(best.alias("best")).drop(*_CUBE)
+
+
+def nearest_places(points: DataFrame, places: DataFrame, group: str = "stusab", place: str = "lrn", sums: Sequence[str] = ()) -> DataFrame:
     """The nearest of ``places`` in its own ``group`` for each of ``points``.
 
     Both have ``group``, ``lat`` and ``lon``, and ``places`` a ``place`` number.
-    Returns ``(group, lat, lon, place, metres)``, one row for each different
-    point. Distances are great circles in whole metres; the lowest number wins a
-    tie. Points without coordinates or without places in their group are left out.
-
-    Space is cut into cubes, and a point is compared with the places in its own
-    cube and those around it. Once it has found one that is nearer than a cube is
-    wide, no place further out can be nearer. The few points left go on with
-    wider cubes, which number eight rounds at most. Points and places in one spot
-    are one row each, so a spot that many rows share is no hot key.
+    Returns ``(group, lat, lon, *sums, place, metres)``, one row for each different
+    point, with the columns ``sums`` of ``points`` added up. Distances are great
+    circles in whole metres; the lowest number wins a tie. Points without
+    coordinates or without places in their group are left out.
+
+    Space is cut into cubes, and a point is compared with the places that may be
+    in reach of its cube. Once it has found one in reach, no place out of reach can
+    be nearer. The few points left go on with a wider reach, for eight rounds at
+    most. The closer the places of a group lie, the less far its first round looks,
+    so that most points are settled by it and shuffled once. Points and places in
+    one spot are one row each, so a spot that many rows share is no hot key.
     """
     shared_dir(points.sparkSession)
-    places = on_globe(places.groupBy(group, "lat", "lon").agg(F.min(place).alias(place))).checkpoint()
-    groups = places.select(group).distinct()
-    left = on_globe(points.select(group, "lat", "lon").distinct()).join(groups, group, "left_semi").checkpoint()
-    found, side = [], FIRST_SIDE
+    spot = [group, "lat", "lon"]
+    places = on_globe(places.groupBy(*spot).agg(F.min(place).alias(place))).checkpoint()
+    # a row for each group
+    reaches = bounded_broadcast(_first_reach(places, group))
+    places = places.join(reaches, group)
+    points = points.groupBy(*spot).agg(*[F.sum(c).alias(c) for c in sums]) if sums else points.select(*spot).distinct()
+    left = on_globe(points).join(reaches, group)
+    further = {"_reach": F.col("_reach") * GROWTH}
+    found = []
     while not found or not left.isEmpty():
-        around = _with_neighbours(places, side).select(group, *_CUBE, place, *[F.col(c).alias("_to" + c) for c in _XYZ])
-        pairs = left.withColumns(_cubes(side)).join(around, [group, *_CUBE], "left")
-        chord = F.sqrt(sum((F.pow(F.col(c) - F.col("_to" + c), 2) for c in _XYZ), F.lit(0.0)))
-        metres = F.round(2 * EARTH_METRES * F.asin(F.least(chord / 2, F.lit(1.0)))).cast("long")
-        best = F.min(F.when(F.col(place).isNotNull(), F.struct(metres.alias("metres"), F.col(place))))
-        tried = pairs.groupBy(group, "lat", "lon", *_XYZ).agg(best.alias("best")).checkpoint()
+        tried = _compared(left, places, group, place, sums).checkpoint()
         # two metres more, so that no place outside is as near after rounding
-        settled = F.coalesce(F.col("best.metres") + 2 <= side * EARTH_METRES, F.lit(False))
-        found.append(tried.where(settled).select(group, "lat", "lon", f"best.{place}", "best.metres"))
-        left = tried.where(~settled).drop("best")
-        side *= GROWTH
+        settled = F.coalesce(F.col("best.metres") + 2 <= F.col("_reach") * EARTH_METRES, F.lit(False))
+        found.append(tried.where(settled).select(*spot, *sums, f"best.{place}", "best.metres"))
+        left = tried.where(~settled).drop("best").withColumns(further)
+        places = places.withColumns(further)
     return reduce(DataFrame.union, found)

@@ -27,21 +27,26 @@ def tract_history(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_table(spark, base_dir, "geo_lines").where(~F.col("member").endswith(".npl"))
     fields = ["sumlev", "tract", "pop100", "intptlat", "intptlon"]
     parsed = parse_geography(lines, read_table(spark, base_dir, "record_layouts"), fields, [*EARLIER, LATEST])
-    records = best_lines(parsed.where(quarantine_reason(parsed, True).isNull()))
-    records = records.withColumnsRenamed({"intptlat": "lat", "intptlon": "lon"})
     is_tract = (F.col("period") == LATEST) & (F.col("sumlev") == TRACT_LEVEL)
     is_block = F.col("period").isin(*EARLIER) & F.col("sumlev").isin(*BLOCK_LEVELS) & F.col("pop100").isNotNull()
-    records = on_globe(records.where(is_tract | is_block))
+    # other records stay, since they may replace one of these, but without a place on the globe
+    needed = {
+        "lat": F.when(is_tract | is_block, F.col("intptlat")),
+        "lon": F.when(is_tract | is_block, F.col("intptlon")),
+        "pop100": F.when(is_tract | is_block, F.col("pop100")),
+        "logrecno": F.when(is_tract, F.col("logrecno")),
+        "tract": F.when(is_tract, F.col("tract")),
+    }
+    records = on_globe(best_lines(parsed.where(quarantine_reason(parsed, True).isNull()).withColumns(needed)))
     records = records.select("period", "stusab", "lrn", "logrecno", "tract", "pop100", "lat", "lon").checkpoint()
 
     tracts = records.where(F.col("period") == LATEST)
-    sums = {f"pop{period}": F.sum(F.when(F.col("period") == period, F.col("pop100"))) for period in EARLIER}
-    spots = records.where(F.col("period") != LATEST).groupBy("stusab", "lat", "lon").agg(*[total.alias(name) for name, total in sums.items()])
-    spots = spots.checkpoint()
-    nearest = nearest_places(spots, tracts.select("stusab", "lat", "lon", "lrn"))
-    counted = spots.join(nearest, ["stusab", "lat", "lon"]).groupBy("stusab", "lrn").agg(*[F.sum(name).alias(name) for name in sums])
+    sums = {f"pop{period}": F.when(F.col("period") == period, F.col("pop100")) for period in EARLIER}
+    blocks = records.where(F.col("period") != LATEST).select("stusab", "lat", "lon", *[value.alias(name) for name, value in sums.items()])
+    nearest = nearest_places(blocks, tracts.select("stusab", "lat", "lon", "lrn"), sums=list(sums))
+    counted = nearest.groupBy("stusab", "lrn").agg(*[F.sum(name).alias(name) for name in sums])
     # a row for each area
-    covered = spots.groupBy("stusab").agg(*[F.when(F.count(name) > 0, 0).alias(f"least_{name}") for name in sums])
+    covered = blocks.groupBy("stusab").agg(*[F.when(F.count(name) > 0, 0).alias(f"least_{name}") for name in sums])
     history = tracts.join(counted, ["stusab", "lrn"], "left").join(bounded_broadcast(covered), "stusab", "left")
     return history.select(
         "stusab",

@@ -9,7 +9,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from decadal.plans import audit_questions, county_questions, geography_questions, measure_questions, panel_questions, segment_questions
+from decadal.plans import audit_questions, county_questions, geography_questions, measure_questions, panel_questions, segment_questions, tract_questions
+from decadal.sources.geography import geo_layouts
 from decadal.sources.tables import SEGMENT1_MEASURES
 
 EARLY, LATE = dt.datetime(2022, 7, 1), dt.datetime(2022, 9, 1)
@@ -158,3 +159,46 @@ def test_counties_keep_their_code_through_all_periods(spark, base, tmp_path):
     growth = county_questions.county_growth(spark, str(tmp_path))
     none = (None, None, None)
     assert found(growth) == [("AA", "001", "County 1", None, None, 15, *none, 1), ("AA", "003", "County 3", None, None, 7, *none, 2)]
+
+
+def test_earlier_blocks_count_to_the_nearest_tract(spark, base, tmp_path):
+    layouts = geo_layouts(spark.read.parquet(f"{base}/record_layouts.parquet"))
+    shutil.copytree(base, tmp_path, dirs_exist_ok=True)
+    shutil.rmtree(tmp_path / "geo_lines.parquet")
+
+    def line(period, **values):
+        layout = layouts[period]
+        if layout.separator:
+            return named(layout.names, **values)
+        return "".join(str(values.get(name, "")).ljust(width)[:width] for name, width in zip(layout.names, layout.widths))
+
+    # period, area, level, record, population, latitude
+    records = [
+        (2020, "AA", "140", 1, 50, "+10.0"),
+        (2020, "AA", "140", 2, "", "+11.0"),
+        (2020, "AA", "140", 3, 9, "+12.0"),
+        (2020, "AA", "050", 3, 1000, "+12.0000"),  # a longer line for the same record, which is no tract
+        (2020, "AA", "140", 4, 8, ""),
+        (2020, "", "140", 5, 7, "+10.0"),
+        (2020, "BB", "140", 1, 6, "+10.0"),
+        (2000, "AA", "101", 1, 3, "+10.4"),
+        (2000, "AA", "101", 1, 3, "+10.4"),  # comes twice
+        (2000, "AA", "101", 2, 4, "+10.4"),  # in the same spot
+        (2000, "AA", "101", 3, "", "+10.4"),
+        (2000, "AA", "050", 4, 100, "+10.4"),
+        (2000, "", "101", 5, 2, "+10.0"),
+        (2000, "CC", "101", 1, 1, "+10.0"),
+        (2010, "BB", "750", 1, 5, "-60.0"),
+    ]
+    members = {2000: "aageo.upl", 2010: "aageo2010.pl", 2020: "aageo2020.pl"}
+    lines = [
+        ("a.zip", members[period], i, line(period, stusab=area, sumlev=level, logrecno=f"{n:07d}", pop100=people, intptlat=lat, intptlon="-020.0", tract=f"{n:06d}"))
+        for i, (period, area, level, n, people, lat) in enumerate(records)
+    ]
+    spark.createDataFrame(lines, "archive string, member string, line_no long, line string").write.parquet(f"{tmp_path}/geo_lines.parquet")
+    assert set(map(tuple, tract_questions.tract_history(spark, str(tmp_path)).collect())) == {
+        ("AA", "0000001", "000001", 7, None, 50),
+        ("AA", "0000002", "000002", 0, None, None),
+        (None, "0000005", "000005", None, None, 7),
+        ("BB", "0000001", "000001", None, 5, 6),
+    }

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from decadal.operators.nearest import nearest_places
+from pyspark.sql import functions as F
+
+from decadal.operators.nearest import FIRST_REACHES, _compared, _first_reach, _in_reach, nearest_places, on_globe
 
 
 def metres(a, b):
@@ -48,3 +50,29 @@ def test_no_points_or_no_places(spark):
     some = [("a", 1.0, 2.0, 3)]
     assert nearest_places(table(spark, [], "n"), table(spark, some, "lrn")).collect() == []
     assert nearest_places(table(spark, some, "n"), table(spark, [], "lrn")).collect() == []
+
+
+def test_columns_of_one_spot_are_added_up(spark):
+    points = [("a", 1.0, 2.0, 5), ("a", 1.0, 2.0, None), ("a", 1.0, 2.0, 6), ("a", 3.0, 2.0, None), ("b", 1.0, 2.0, 1), (None, 1.0, 2.0, 1)]
+    places = [("a", 1.0, 2.5, 7), ("a", 1.0, 1.5, 4), (None, 1.0, 2.0, 9)]
+    found = nearest_places(table(spark, points, "people"), table(spark, places, "lrn"), sums=["people"])
+    assert sorted((r.stusab, r.lat, r.people, r.lrn) for r in found.collect()) == [("a", 1.0, 11, 4), ("a", 3.0, None, 4)]
+
+
+def test_points_are_shuffled_once_to_be_compared(spark):
+    rows = on_globe(table(spark, [("a", 1.0, 2.0, 3)], "lrn")).withColumn("_reach", F.lit(FIRST_REACHES[0]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _compared(rows.drop("lrn"), rows, "stusab", "lrn", [])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the points, one for the places
+    assert _in_reach(rows).count() == 8
+
+
+def test_first_reach_follows_how_close_places_lie(spark):
+    near = [("near", 40 + i / 1000, -75 + j / 1000, i) for i in range(20) for j in range(20)]
+    far = [("far", 30.0 + i, -100.0 + j, i) for i in range(10) for j in range(10)]
+    found = dict(_first_reach(on_globe(table(spark, near + far, "lrn")), "stusab").collect())
+    assert found == {"near": FIRST_REACHES[0], "far": FIRST_REACHES[-1]}
