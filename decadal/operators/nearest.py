Tract history: group compared blocks in a stage of their own, to hold less memory

Symptom: in tract_history, joining blocks with tracts and grouping them in one task raised the task's peak memory.
Evidence: on 4,046,950 lines the largest task held 191 MB, against 160 MB when the two were separate stages.
Fix: group by the block alone, so that Spark sorts for the join and for the result in different stages and can split a crowded cube.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 681 s, shuffle 2.07 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 387 -> 193 MB; at 6 GB of input CPU 2890 -> 1861 s, shuffle 11.78 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 810 -> 537 MB; with hot keys, at 1 GB of input CPU 756 -> 824 s, shuffle 2.07 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 387 -> 193 MB.

@@ -64,8 +64,7 @@ def _compared(points: DataFrame, places: DataFrame, group: str, place: str, sums
     chord = F.sqrt(sum((F.pow(by, 2) for by in apart), F.lit(0.0)))
     metres = F.round(2 * EARTH_METRES * F.asin(F.least(chord / 2, F.lit(1.0)))).cast("long")
     best = F.min(F.when(F.col(place).isNotNull(), F.struct(metres.alias("metres"), F.col(place))))
-    # grouped by cube too, so that points stay where the join has put them
-    return pairs.groupBy(group, *_CUBE, "lat", "lon", *_XYZ, "_reach", *sums).agg(best.alias("best")).drop(*_CUBE)
+    return pairs.groupBy(group, "lat", "lon", *_XYZ, "_reach", *sums).agg(best.alias("best"))
 
 
 def nearest_places(points: DataFrame, places: DataFrame, group: str = "stusab", place: str = "lrn", sums: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +80,7 @@ def nearest_places(points: DataFrame, places: DataFrame, group: str = "stusab",
     in reach of its cube. Once it has found one in reach, no place out of reach can
     be nearer. The few points left go on with a wider reach, for eight rounds at
     most. The closer the places of a group lie, the less far its first round looks,
-    so that most points are settled by it and shuffled once. Points and places in
+    so that most points are settled by it. Points and places in
     one spot are one row each, so a spot that many rows share is no hot key.
     """
     shared_dir(points.sparkSession)
